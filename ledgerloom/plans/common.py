@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,9 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that keep state or cut lineage write there, never to a machine-local
     folder. The folder comes from ``spark.checkpoint.dir`` (or an earlier
-    ``setCheckpointDir``); a job that needs it fails clearly when it is unset.
+    ``setCheckpointDir``). A session in local mode without one gets a fresh
+    folder of its own, since there every task runs on this machine; on a
+    cluster the job fails clearly instead.
     """
     jsc = spark.sparkContext._jsc
     current = jsc.sc().getCheckpointDir()
@@ -27,6 +30,9 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext._jsc.sc().getCheckpointDir().get()
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        return spark.sparkContext._jsc.sc().getCheckpointDir().get()
     raise RuntimeError(
         "no checkpoint directory: set spark.checkpoint.dir to a folder every executor can reach"
     )

@@ -275,3 +275,5 @@ WITH lines AS (
 SELECT source, value, count(*) AS n_rows, count(DISTINCT file_name) AS n_files
 FROM lines WHERE line_no <> 0 AND value <> ''
 GROUP BY source, value HAVING count(*) >= 2"""
+
+PAYMENTS_ALL_SQL = f"WITH {PAYMENTS_CTE} SELECT {_PAYMENT_COLS} FROM payments_all"

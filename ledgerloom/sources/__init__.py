@@ -8,6 +8,7 @@ from ledgerloom.sources.lines import (
     read_text_lines,
     union_feeds,
 )
+from ledgerloom.sources.store import committed, committed_parts, exists
 from ledgerloom.sources.sinks import (
     write_partitioned,
     write_report,
@@ -16,6 +17,9 @@ from ledgerloom.sources.sinks import (
 )
 
 __all__ = [
+    "committed",
+    "committed_parts",
+    "exists",
     "LINE_SCHEMA",
     "lines_from",
     "read_line_table",
