@@ -13,6 +13,7 @@ and ``bad_amount``. The split happens once per line in its own projection.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -79,10 +80,15 @@ def _missing(text: Column) -> Column:
 
 
 def _order_rules(source: str, f, date8: Column, null_check: str):
-    """(channel, order_no, is_fallback) expressions of one feed."""
+    """(channel, order_no, is_fallback) expressions of one feed.
+
+    ``order_no`` and ``is_fallback`` refer to the channel as the column
+    ``_channel``, so they are computed in a step after the channel.
+    """
     if null_check not in NULL_CHECKS:
         raise ValueError(f"null_check must be one of {NULL_CHECKS}")
     own = null_check == "own_field"
+    ch = F.col("_channel")
     if source == LEDGER:
         tender = field(f, 7)
         ali_no, wx_no, ticket = field(f, 14), field(f, 15), field(f, 4)
@@ -93,15 +99,11 @@ def _order_rules(source: str, f, date8: Column, null_check: str):
         )
         a_fallback = _missing(ali_no)
         w_fallback = _missing(wx_no) if own else (wx_no == "") | (ali_no == NULL_TEXT)
-        fallback = (
-            F.when(channel == "A", a_fallback)
-            .when(channel == "W", w_fallback)
-            .otherwise(F.lit(False))
-        )
+        fallback = F.when(ch == "A", a_fallback).when(ch == "W", w_fallback).otherwise(F.lit(False))
         order_no = (
-            F.when(channel == "A", F.when(a_fallback, F.concat(F.lit("BOHA"), ticket)).otherwise(F.upper(ali_no)))
+            F.when(ch == "A", F.when(a_fallback, F.concat(F.lit("BOHA"), ticket)).otherwise(F.upper(ali_no)))
             .when(
-                channel == "W",
+                ch == "W",
                 F.when(w_fallback, F.concat(F.lit("BOHW"), ticket)).otherwise(F.concat(date8, F.upper(wx_no))),
             )
             .otherwise(F.lit(""))
@@ -111,9 +113,9 @@ def _order_rules(source: str, f, date8: Column, null_check: str):
         order, serial, marker = field(f, 37), field(f, 8), field(f, 14)
         channel = F.when(field(f, 39) == "2", F.lit("A")).otherwise(F.lit("N"))
         a_fallback = _missing(order) if own else (order == "") | (marker == NULL_TEXT)
-        fallback = F.when(channel == "A", a_fallback).otherwise(F.lit(False))
+        fallback = F.when(ch == "A", a_fallback).otherwise(F.lit(False))
         order_no = F.when(
-            channel == "A",
+            ch == "A",
             F.when(a_fallback, F.concat(F.lit("ALI"), serial)).otherwise(F.upper(order)),
         ).otherwise(F.lit(""))
         return channel, order_no, fallback
@@ -125,67 +127,100 @@ def _order_rules(source: str, f, date8: Column, null_check: str):
     raise ValueError(f"unknown feed {source!r}")
 
 
+def _parse_steps(layout: FeedLayout, null_check: str) -> list[list[Column]]:
+    """The projections that parse one feed, as lists of column expressions.
+
+    Each step refers to earlier results by name: the line is split once, and the
+    plan stays small to analyze and compact to compile.
+    """
+    f = F.col("_f")
+    date_text = field(f, layout.date)
+    date8 = F.col("_date8")
+    channel, order_no, fallback = _order_rules(layout.source, f, date8, null_check)
+    reason = (
+        F.when(F.size(f) < layout.min_fields, F.lit("short_line"))
+        .when(~is_date_text(date_text), F.lit("bad_date"))
+        .when(F.col("_amount").isNull(), F.lit("bad_amount"))
+    )
+    valid = F.col("_reason").isNull()
+    return [
+        [split_fields(F.col("value"), ";").alias("_f")],
+        [
+            date_digits(date_text).alias("_date8"),
+            parse_money(field(f, layout.amount)).alias("_amount"),
+            channel.alias("_channel"),
+        ],
+        [reason.alias("_reason"), order_no.alias("_order_no"), fallback.alias("_fallback")],
+        [
+            F.lit(layout.source).alias("source"),
+            F.col("file_name"),
+            F.col("line_no"),
+            F.when(valid, F.upper(field(f, layout.store))).alias("store_code"),
+            F.when(valid, date8.cast("int")).alias("biz_date"),
+            F.when(valid, F.col("_channel")).alias("channel"),
+            F.when(valid, F.col("_order_no")).alias("order_no"),
+            F.when(valid, F.col("_amount")).otherwise(F.lit(0).cast(MONEY)).alias("amount"),
+            F.col("_reason").alias("reject_reason"),
+            F.col("value").alias("raw_line"),
+        ],
+        [F.when(valid, F.col("_fallback")).alias("is_fallback")],
+    ]
+
+
+_STEPS: dict[tuple, list[list[Column]]] = {}
+
+
+def _steps(layout: FeedLayout, null_check: str) -> list[list[Column]]:
+    # Column expressions live in the JVM of the active context; they are built
+    # once per context and reused by every parse of the same feed.
+    from pyspark import SparkContext
+
+    key = (id(SparkContext._active_spark_context), layout, null_check)
+    if key not in _STEPS:
+        _STEPS[key] = _parse_steps(layout, null_check)
+    return _STEPS[key]
+
+
 def normalize_feed(
     lines: DataFrame,
     layout: FeedLayout,
     null_check: str = "f14",
     with_fallback: bool = False,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Parse one feed's line table into the payments schema.
 
     ``lines`` has ``file_name, line_no, value``. With ``with_fallback`` the result
     also has ``is_fallback``: true when the order number came from the fallback
     branch of the feed's rule (a local id that cannot match the other side).
+    Columns named in ``extra`` are carried through unchanged.
     """
-    split = lines.select(
-        "file_name",
-        "line_no",
-        F.col("value"),
-        split_fields(F.col("value"), ";").alias("_f"),
-    )
-    f = F.col("_f")
-    date_text = field(f, layout.date)
-    amount_text = field(f, layout.amount)
-    date8 = date_digits(date_text)
-    amount = parse_money(amount_text)
-    short = F.size(f) < layout.min_fields
-    reason = (
-        F.when(short, F.lit("short_line"))
-        .when(~is_date_text(date_text), F.lit("bad_date"))
-        .when(amount.isNull(), F.lit("bad_amount"))
-    )
-    channel, order_no, fallback = _order_rules(layout.source, f, date8, null_check)
-    valid = reason.isNull()
-    cols = [
-        F.lit(layout.source).alias("source"),
-        F.col("file_name"),
-        F.col("line_no"),
-        F.when(valid, F.upper(field(f, layout.store))).alias("store_code"),
-        F.when(valid, date8.cast("int")).alias("biz_date"),
-        F.when(valid, channel).alias("channel"),
-        F.when(valid, order_no).alias("order_no"),
-        F.when(valid, amount).otherwise(F.lit(0).cast(MONEY)).alias("amount"),
-        reason.alias("reject_reason"),
-        F.col("value").alias("raw_line"),
-    ]
-    if with_fallback:
-        cols.append(F.when(valid, fallback).alias("is_fallback"))
-    return split.select(*cols)
+    split, typed, ruled, final, flag = _steps(layout, null_check)
+    df = lines.select("file_name", "line_no", *extra, "value", *split)
+    df = df.select("*", *typed)
+    df = df.select("*", *ruled)
+    return df.select(*final, *(flag if with_fallback else []), *extra)
 
 
-def normalize_ledger(lines: DataFrame, null_check: str = "f14", with_fallback: bool = False) -> DataFrame:
+def normalize_ledger(
+    lines: DataFrame, null_check: str = "f14", with_fallback: bool = False, extra: Sequence[str] = ()
+) -> DataFrame:
     """Store ledger export lines (17 fields) to payments, source ``BOH``."""
-    return normalize_feed(lines, LEDGER_LAYOUT, null_check, with_fallback)
+    return normalize_feed(lines, LEDGER_LAYOUT, null_check, with_fallback, extra)
 
 
-def normalize_alipay(lines: DataFrame, null_check: str = "f14", with_fallback: bool = False) -> DataFrame:
+def normalize_alipay(
+    lines: DataFrame, null_check: str = "f14", with_fallback: bool = False, extra: Sequence[str] = ()
+) -> DataFrame:
     """Alipay statement lines (42 fields) to payments, source ``ALI``."""
-    return normalize_feed(lines, ALIPAY_LAYOUT, null_check, with_fallback)
+    return normalize_feed(lines, ALIPAY_LAYOUT, null_check, with_fallback, extra)
 
 
-def normalize_wechat(lines: DataFrame, null_check: str = "f14", with_fallback: bool = False) -> DataFrame:
+def normalize_wechat(
+    lines: DataFrame, null_check: str = "f14", with_fallback: bool = False, extra: Sequence[str] = ()
+) -> DataFrame:
     """WeChat Pay statement lines (38 fields) to payments, source ``WX``."""
-    return normalize_feed(lines, WECHAT_LAYOUT, null_check, with_fallback)
+    return normalize_feed(lines, WECHAT_LAYOUT, null_check, with_fallback, extra)
 
 
 def valid_rows(payments: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ distinct_values AS (SELECT DISTINCT n_value FROM numbers WHERE n_value IS NOT NU
 primes AS (
   SELECT n_value FROM distinct_values
   WHERE n_value >= 2
-    AND len(list_filter(range(2, CAST(floor(sqrt(n_value)) AS BIGINT) + 1), d -> n_value % d = 0)) = 0
+    AND len(list_filter(range(2, CAST(floor(sqrt(n_value)) AS BIGINT) + 1), lambda d: n_value % d = 0)) = 0
 )"""
 
 PRIME_NUMBERS_SQL = f"""WITH {NUMBERS_CTE}

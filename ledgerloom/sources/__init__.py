@@ -8,7 +8,7 @@ from ledgerloom.sources.lines import (
     read_text_lines,
     union_feeds,
 )
-from ledgerloom.sources.store import committed, committed_parts, exists
+from ledgerloom.sources.store import committed, committed_parts, exists, glob_names
 from ledgerloom.sources.sinks import (
     write_partitioned,
     write_report,
@@ -20,6 +20,7 @@ __all__ = [
     "committed",
     "committed_parts",
     "exists",
+    "glob_names",
     "LINE_SCHEMA",
     "lines_from",
     "read_line_table",

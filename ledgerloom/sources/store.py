@@ -36,3 +36,48 @@ def committed_parts(spark: SparkSession, path: str, prefix: str) -> list[str]:
         if status.isDirectory() and name.startswith(prefix) and committed(spark, f"{path}/{name}"):
             names.append(name[len(prefix):])
     return sorted(names)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
+def glob_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob pattern (empty when nothing matches)."""
+    p, fs = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    if found is None:
+        return []
+    return sorted(str(s.getPath().toString()) for s in found)
+
+
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file atomically: to a hidden temporary name, then renamed."""
+    jvm = spark._jvm
+    target, fs = _fs(spark, path)
+    tmp = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}.tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(target):
+        fs.delete(target, False)
+    if not fs.rename(tmp, target):
+        raise OSError(f"could not commit {path}")
+
+
+def read_text_file(spark: SparkSession, path: str) -> str:
+    p, fs = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
