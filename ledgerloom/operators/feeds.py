@@ -199,7 +199,15 @@ def normalize_feed(
     df = lines.select("file_name", "line_no", *extra, "value", *split)
     df = df.select("*", *typed)
     df = df.select("*", *ruled)
-    return df.select(*final, *(flag if with_fallback else []), *extra)
+    # The parsed row comes out of a one-element inline. A later filter on parsed
+    # columns (valid rows, a channel) then runs on the parsed values; through
+    # plain projections the optimizer would push it down and re-parse the line
+    # inside the filter, once per use.
+    # The feed tag stays a plain literal column, so a filter on it still prunes
+    # whole feeds at planning time.
+    source, rest = final[0], final[1:]
+    parsed = F.struct(*rest, *(flag if with_fallback else []), *[F.col(c) for c in extra])
+    return df.select(source, F.inline(F.array(parsed)))
 
 
 def normalize_ledger(

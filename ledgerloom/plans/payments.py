@@ -56,14 +56,12 @@ def payment_reject_counts(spark: SparkSession, root: str) -> DataFrame:
 def write_payment_tables(payments: DataFrame, payments_path: str, quarantine_path: str) -> None:
     """Valid rows to a table partitioned by ``biz_date``; rejects to a quarantine table.
 
-    The parse is persisted for the two writes so each line is split once.
+    The two writes each scan and parse the lines; parsing is narrow and cheap,
+    whereas caching the parsed lines with their raw text would hold the whole
+    input in executor memory or local disk.
     """
-    parsed = payments.persist()
-    try:
-        write_partitioned(valid_rows(parsed), payments_path, "biz_date")
-        write_table(rejected_rows(parsed), quarantine_path)
-    finally:
-        parsed.unpersist()
+    write_partitioned(valid_rows(payments), payments_path, "biz_date")
+    write_table(rejected_rows(payments), quarantine_path)
 
 
 # Reconciliation ------------------------------------------------------------

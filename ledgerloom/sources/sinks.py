@@ -35,19 +35,19 @@ def write_partitioned(
     path: str,
     *partition_cols: str,
     mode: str = "overwrite",
-    files_per_partition: int = 8,
+    files_per_partition: int | None = None,
 ) -> None:
     """Write Parquet partitioned by ``partition_cols``.
 
-    Rows are clustered by the partition columns plus a hash salt of the row, so
-    each output partition gets at most ``files_per_partition`` files, and a hot
-    partition value (one busy day) is still written by that many tasks in parallel.
-    The salt is a hash of the row, so a retried task writes the same rows.
+    By default there is no shuffle: each task sorts its rows by the partition
+    columns and writes one file per value it holds, which suits inputs whose
+    splits each cover few values (delivery files cover a few business dates).
+    With ``files_per_partition`` the rows are first clustered by the partition
+    columns plus a hash of the row, so each value gets at most that many files
+    and a hot value is still written by that many tasks in parallel; the hash is
+    of the row itself, so a retried task writes the same rows.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-    (
-        df.repartition(*[F.col(c) for c in partition_cols], salt)
-        .write.mode(mode)
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+    if files_per_partition is not None:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+        df = df.repartition(*[F.col(c) for c in partition_cols], salt)
+    df.write.mode(mode).partitionBy(*partition_cols).parquet(path)
