@@ -203,11 +203,12 @@ def normalize_feed(
     # columns (valid rows, a channel) then runs on the parsed values; through
     # plain projections the optimizer would push it down and re-parse the line
     # inside the filter, once per use.
-    # The feed tag stays a plain literal column, so a filter on it still prunes
-    # whole feeds at planning time.
-    source, rest = final[0], final[1:]
-    parsed = F.struct(*rest, *(flag if with_fallback else []), *[F.col(c) for c in extra])
-    return df.select(source, F.inline(F.array(parsed)))
+    # The feed tag, file and line stay plain columns: a filter on the tag still
+    # prunes whole feeds at planning time, and unused columns are still pruned
+    # from the scan.
+    passed, parsed = final[:3], final[3:]
+    row = F.struct(*parsed, *(flag if with_fallback else []))
+    return df.select(*passed, F.inline(F.array(row)), *extra)
 
 
 def normalize_ledger(

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.distinct import distinct_per_group
+
 # The combined-format line: address, ident, user, [timestamp offset], "request",
 # status, size, "referrer", "agent", then any tail. Java regex classes are ASCII.
 ACCESS_LOG_PATTERN = (
@@ -79,10 +81,6 @@ def rollup_report_lines(rollup: DataFrame) -> DataFrame:
     return rollup.select("ip", "user_name", "request", line.alias("line"))
 
 
-def approx_clients_per_request(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct client addresses per request line, over matching lines."""
-    return (
-        log.filter(F.col("parsed"))
-        .groupBy("request")
-        .agg(F.greatest(F.lit(1).cast("bigint"), F.approx_count_distinct("ip", rsd)).alias("approx_clients"))
-    )
+def approx_clients_per_request(log: DataFrame) -> DataFrame:
+    """Distinct client addresses per request line over matching lines, by fingerprint."""
+    return distinct_per_group(log.filter(F.col("parsed")), ["request"], ["ip"], "approx_clients")

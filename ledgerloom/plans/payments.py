@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import delivery_date
 from ledgerloom.operators import reconcile as rc
+from ledgerloom.operators.distinct import distinct_per_group
 from ledgerloom.operators.feeds import (
     LEDGER,
     PAYMENT_COLUMNS,
@@ -206,13 +207,10 @@ def split_tender_orders(spark: SparkSession, root: str) -> DataFrame:
     ).select(*rc.ORDER_KEY, "row_count", "amount")
 
 
-def approx_distinct_orders_per_store(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct Alipay and WeChat orders per store (HyperLogLog++)."""
+def approx_distinct_orders_per_store(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct Alipay and WeChat orders per store, counted by 64-bit fingerprint."""
     rows = valid_rows(common.ledger(spark, root)).filter(F.col("channel").isin("A", "W"))
-    order_id = F.xxhash64("biz_date", "channel", "order_no")
-    return rows.groupBy("store_code").agg(
-        F.greatest(F.lit(1).cast("bigint"), F.approx_count_distinct(order_id, rsd)).alias("approx_orders")
-    )
+    return distinct_per_group(rows, ["store_code"], ["biz_date", "channel", "order_no"], "approx_orders")
 
 
 def duplicate_feed_lines(spark: SparkSession, root: str) -> DataFrame:
