@@ -68,3 +68,14 @@ def check_report_lines(result: DataFrame) -> DataFrame:
 
 def check_reject_counts(records: DataFrame) -> DataFrame:
     return rejected_rows(records).groupBy("side", "reject_reason").agg(F.count(F.lit(1)).alias("n_lines"))
+
+
+def one_sided(recon: DataFrame) -> DataFrame:
+    """Keys found on one side only: ``check_id, check_type, side, row_count, amount``."""
+    ledger_only = F.col("provider_count") == 0
+    return recon.filter(ledger_only | (F.col("ledger_count") == 0)).select(
+        *CHECK_KEY,
+        F.when(ledger_only, F.lit(LEDGER_SIDE)).otherwise(F.lit(PROVIDER_SIDE)).alias("side"),
+        "row_count",
+        F.when(ledger_only, F.col("ledger_amount")).otherwise(F.col("provider_amount")).alias("amount"),
+    )

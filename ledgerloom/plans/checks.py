@@ -53,3 +53,8 @@ def run_check_job(spark: SparkSession, root: str, out_dir: str) -> dict[str, str
         return paths
     finally:
         records.unpersist()
+
+
+def check_one_sided_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Ids present in only one of the two check files, with that side's total."""
+    return ck.one_sided(ck.reconcile_checks(_records(spark, root)))

@@ -65,3 +65,10 @@ folded AS (
   FROM records WHERE reject_reason IS NULL GROUP BY check_id, check_type
 )
 SELECT check_id, check_type, row_count, difference FROM folded WHERE check_type = 'A' AND difference <> 0"""
+
+CHECK_ONE_SIDED_IDS_SQL = f"""{CHECK_RECON_CTE}
+SELECT check_id, check_type,
+       CASE WHEN provider_count = 0 THEN 'ledger' ELSE 'provider' END AS side,
+       row_count,
+       CASE WHEN provider_count = 0 THEN ledger_amount ELSE provider_amount END AS amount
+FROM recon WHERE ledger_count = 0 OR provider_count = 0"""
