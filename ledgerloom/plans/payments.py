@@ -214,14 +214,27 @@ def approx_distinct_orders_per_store(spark: SparkSession, root: str) -> DataFram
 
 
 def duplicate_feed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Non-header lines whose text occurs on two or more rows of the same feed."""
+    """Non-header lines whose text occurs on two or more rows of the same feed.
+
+    Most lines are unique, so candidates are found first by a 64-bit fingerprint
+    of the text (only fingerprints are shuffled, combined map-side); only the
+    lines whose fingerprint repeats are then grouped by their full text, which
+    settles any fingerprint collision exactly.
+    """
     feeds = [
         read_line_table(spark, root, table).withColumn("source", F.lit(source))
         for source, table in common.FEED_TABLES.items()
     ]
-    lines = feeds[0].unionByName(feeds[1]).unionByName(feeds[2])
+    lines = (
+        feeds[0]
+        .unionByName(feeds[1])
+        .unionByName(feeds[2])
+        .filter((F.col("line_no") != 0) & (F.col("value") != ""))
+        .withColumn("_fp", F.xxhash64("value"))
+    )
+    repeated = lines.groupBy("source", "_fp").count().filter(F.col("count") >= 2).select("source", "_fp")
     return (
-        lines.filter((F.col("line_no") != 0) & (F.col("value") != ""))
+        lines.join(repeated, ["source", "_fp"], "left_semi")
         .groupBy("source", "value")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("file_name").alias("n_files"))
         .filter(F.col("n_rows") >= 2)
