@@ -286,3 +286,23 @@ def cancelled_days(orders: DataFrame) -> DataFrame:
         .filter((F.col("_net") == 0) & (F.col("n_discrepant") > 0))
         .drop("_net")
     )
+
+
+def days_from_orders(orders: DataFrame) -> DataFrame:
+    """Store-day reconciliation re-aggregated from an order reconciliation.
+
+    A store-day's counts and sums are those of its orders, so this reads the
+    (much smaller) order table instead of the payments again.
+    """
+    recon = (
+        orders.groupBy(*DAY_KEY)
+        .agg(
+            F.sum("ledger_count").cast("bigint").alias("ledger_count"),
+            F.sum("provider_count").cast("bigint").alias("provider_count"),
+            F.sum("row_count").cast("bigint").alias("row_count"),
+            _money_sum(F.col("ledger_amount")).alias("ledger_amount"),
+            _money_sum(F.col("provider_amount")).alias("provider_amount"),
+        )
+        .withColumn("difference", (F.col("ledger_amount") - F.col("provider_amount")).cast(MONEY_SUM))
+    )
+    return classify(recon, with_reported=False)

@@ -81,8 +81,9 @@ def run_reconciliation_task(spark: SparkSession, root: str, out_root: str, task:
 
     1. parse the three feeds and store valid rows partitioned by business date,
        rejected rows in a quarantine table;
-    2. reconcile per order and per store-day from the stored payments (the parse
-       runs once, and later readers can prune business dates);
+    2. reconcile per order from the stored payments (the parse runs once, and
+       later readers can prune business dates), then per store-day from the
+       stored order table;
     3. write the verdict file, replacing earlier output of the same task.
 
     Returns the paths written.
@@ -97,7 +98,8 @@ def run_reconciliation_task(spark: SparkSession, root: str, out_root: str, task:
     write_payment_tables(common.payments(spark, root), paths["payments"], paths["quarantine"])
     stored = spark.read.parquet(paths["payments"]).select(*PAYMENT_COLUMNS)
     write_table(order_reconciliation(stored), paths["orders"])
-    write_table(daily_reconciliation(stored), paths["daily"])
+    orders = spark.read.parquet(paths["orders"])
+    write_table(rc.days_from_orders(orders).select(*RECON_DAY_COLUMNS), paths["daily"])
     daily = spark.read.parquet(paths["daily"])
     paths["verdict"] = write_verdict(rc.verdict(daily), out_root, task)
     return paths

@@ -140,3 +140,20 @@ def test_reconciliation_shuffles_once_and_reads_one_column(spark, small_root):
     assert "ReadSchema: struct<value:string>" in df._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     )
+
+
+def test_task_writes_every_output(spark, small_root, scratch):
+    from ledgerloom.plans.payments_sql import PAYMENT_DAILY_RECONCILIATION_SQL, RECONCILIATION_VERDICT_SQL
+    from tests.oracle import duck_rows
+
+    paths = payments.run_reconciliation_task(spark, small_root, scratch, "task")
+    daily = spark.read.parquet(paths["daily"])
+    assert rows_of(daily) == duck_rows(small_root, PAYMENT_DAILY_RECONCILIATION_SQL)
+    lines = sorted(r.value for r in spark.read.text(paths["verdict"]).collect())
+    assert lines == sorted(r[3] for r in duck_rows(small_root, RECONCILIATION_VERDICT_SQL).elements())
+    stored = spark.read.parquet(paths["payments"]).count()
+    assert stored == payments.union_payment_feeds(spark, small_root).count()
+    # Running the task again replaces its outputs rather than adding to them.
+    payments.run_reconciliation_task(spark, small_root, scratch, "task")
+    assert spark.read.parquet(paths["payments"]).count() == stored
+    assert len(spark.read.text(paths["verdict"]).collect()) == len(lines)
