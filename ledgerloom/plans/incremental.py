@@ -4,17 +4,18 @@ Files are delivered into dated folders (``<feed>/<YYYY-MM-DD>/...``), and a
 delivery can carry lines of earlier business dates. The job keeps three things
 under its state folder:
 
-* ``deltas``   per-order side counts and sums of each delivery, partitioned by
-  ``biz_date`` and ``delivery_day``;
+* ``staging``  the delivered lines, parsed as they land (valid rows of channels
+  A and W with their file, line, order key and amount), in folders by
+  ``delivery_day`` and ``biz_date``;
 * ``orders``   the reconciliation table, partitioned by ``biz_date``;
 * ``manifest`` one small JSON file per processed delivery, listing its files.
 
-The delivered lines are first landed in ``staging`` by delivery date, the
-folder layout files arrive in, parsed as they land. For a delivery it (1) writes that delivery's deltas, (2) recomputes the order
-rows of every business date the delivery touched from all deltas delivered so
-far, replacing just those ``orders`` partitions, and (3) records the delivery in
-the manifest, written under a temporary name and renamed. Each step replaces what a crashed attempt may have left, so a
-restarted run repeats the unfinished delivery without counting a line twice.
+For a delivery it recomputes the order rows of every business date the
+delivery touched from the rows of that date delivered so far (at most the few
+deliveries that carried it), replaces just those ``orders`` partitions, and then
+records the delivery in the manifest, written under a temporary name and
+renamed. The recomputation reads only landed rows, never the table it replaces,
+so a restarted run repeats an unfinished delivery without counting a line twice.
 """
 
 from __future__ import annotations
@@ -51,13 +52,10 @@ def _day_number(date_col):
 
 
 def stage_deliveries(lines: dict[str, DataFrame], staging_dir: str) -> None:
-    """Land the delivered lines by delivery date, parsed.
+    """Land the delivered lines, parsed, by delivery date and business date.
 
-    Each line is parsed as it lands (a narrow, per-line step) and the valid rows
-    of channels A and W are stored with their file, line and delivery date, in
-    one folder per delivery date - the layout files arrive in - so each run reads
-    only its own delivery. Lines whose file name has no date folder cannot be
-    placed and are not staged.
+    Each line is parsed as it lands (a narrow, per-line step). Lines whose file
+    name has no date folder cannot be placed and are not staged.
     """
     parsed = union_feeds(
         *[
@@ -73,77 +71,69 @@ def stage_deliveries(lines: dict[str, DataFrame], staging_dir: str) -> None:
         & F.col("channel").isin(*PROVIDER_CHANNELS)
         & F.col("delivery_day").isNotNull()
     ).select("source", "file_name", "line_no", *ORDER_KEY, "amount", "delivery_day")
-    rows.repartition("delivery_day").write.mode("overwrite").partitionBy("delivery_day").parquet(staging_dir)
+    rows.write.mode("overwrite").partitionBy("delivery_day", "biz_date").parquet(staging_dir)
+
+
+def _partition_value(path: str, name: str) -> int:
+    return int(path.split(f"{name}=", 1)[1].split("/", 1)[0])
 
 
 def staged_days(spark: SparkSession, staging_dir: str) -> list[int]:
     """Delivery dates present in the staging folder, oldest first (a folder listing)."""
     found = glob_names(spark, f"{staging_dir}/delivery_day=*")
-    return sorted({int(p.rsplit("delivery_day=", 1)[1]) for p in found})
+    return sorted({_partition_value(p, "delivery_day") for p in found})
 
 
-def _day_rows(spark: SparkSession, staging_dir: str, day: int) -> DataFrame:
-    return spark.read.option("basePath", staging_dir).parquet(f"{staging_dir}/delivery_day={day}")
+def touched_dates(spark: SparkSession, staging_dir: str, day: int) -> list[int]:
+    """Business dates that delivery ``day`` carried lines for."""
+    found = glob_names(spark, f"{staging_dir}/delivery_day={day}/biz_date=*")
+    return sorted({_partition_value(p, "biz_date") for p in found})
 
 
-def _deltas(day_rows: DataFrame) -> DataFrame:
-    """Per-order side counts and sums of one delivery's rows."""
-    side = F.col("source") == LEDGER
-    return day_rows.groupBy(*ORDER_KEY, "delivery_day").agg(
-        F.count_if(side).alias("ledger_count"),
-        F.count_if(~side).alias("provider_count"),
-        F.coalesce(F.sum(F.when(side, F.col("amount"))), zero_money()).cast(MONEY_SUM).alias("ledger_amount"),
-        F.coalesce(F.sum(F.when(~side, F.col("amount"))), zero_money()).cast(MONEY_SUM).alias("provider_amount"),
-    )
-
+def _recompute(spark: SparkSession, staging_dir: str, day: int, biz_dates: list[int]) -> DataFrame:
+    """Order rows of ``biz_dates`` from every row of them delivered up to ``day``.
 
-def _recompute(spark: SparkSession, state_dir: str, day: int, biz_dates: list[int]) -> DataFrame:
-    """Order rows of ``biz_dates`` from every delta delivered up to ``day``.
-
-    The deltas are picked by folder, so the plan has no per-run literal and its
+    The rows are picked by folder, so the plan has no per-run literal and its
     generated code is reused from one delivery to the next.
     """
-    base = f"{state_dir}/deltas"
     paths = [
         p
         for b in biz_dates
-        for p in glob_names(spark, f"{base}/biz_date={b}/delivery_day=*")
-        if int(p.rsplit("delivery_day=", 1)[1]) <= day
+        for p in glob_names(spark, f"{staging_dir}/delivery_day=*/biz_date={b}")
+        if _partition_value(p, "delivery_day") <= day
     ]
-    deltas = spark.read.option("basePath", base).parquet(*paths)
-    totals = deltas.groupBy(*ORDER_KEY).agg(
-        F.sum("ledger_count").cast("bigint").alias("ledger_count"),
-        F.sum("provider_count").cast("bigint").alias("provider_count"),
-        F.sum("ledger_amount").cast(MONEY_SUM).alias("ledger_amount"),
-        F.sum("provider_amount").cast(MONEY_SUM).alias("provider_amount"),
-    )
-    recon = totals.withColumn("row_count", F.col("ledger_count") + F.col("provider_count")).withColumn(
-        "difference", (F.col("ledger_amount") - F.col("provider_amount")).cast(MONEY_SUM)
+    rows = spark.read.option("basePath", staging_dir).parquet(*paths)
+    side = F.col("source") == LEDGER
+    totals = rows.groupBy(*ORDER_KEY).agg(
+        F.count_if(side).alias("ledger_count"),
+        F.count_if(~side).alias("provider_count"),
+        F.count(F.lit(1)).alias("row_count"),
+        F.coalesce(F.sum(F.when(side, F.col("amount"))), zero_money()).cast(MONEY_SUM).alias("ledger_amount"),
+        F.coalesce(F.sum(F.when(~side, F.col("amount"))), zero_money()).cast(MONEY_SUM).alias("provider_amount"),
     )
+    recon = totals.withColumn("difference", (F.col("ledger_amount") - F.col("provider_amount")).cast(MONEY_SUM))
     return classify(recon).select(*ORDER_COLUMNS)
 
 
-def process_delivery(spark: SparkSession, state_dir: str, day: int) -> None:
-    """Fold one delivery into the reconciliation table (idempotent)."""
+def merge_delivery(spark: SparkSession, state_dir: str, day: int) -> list[int]:
+    """Replace the order partitions delivery ``day`` touched; returns those dates."""
     staging = f"{state_dir}/staging"
-    inputs = glob_names(spark, f"{staging}/delivery_day={day}/*.parquet")
-    (
-        _deltas(_day_rows(spark, staging, day))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("biz_date", "delivery_day")
-        .parquet(f"{state_dir}/deltas")
-    )
-    touched = glob_names(spark, f"{state_dir}/deltas/biz_date=*/delivery_day={day}")
-    biz_dates = sorted({int(p.split("biz_date=", 1)[1].split("/", 1)[0]) for p in touched})
+    biz_dates = touched_dates(spark, staging, day)
     if biz_dates:
         (
-            _recompute(spark, state_dir, day, biz_dates)
+            _recompute(spark, staging, day, biz_dates)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("biz_date")
             .parquet(f"{state_dir}/orders")
         )
+    return biz_dates
+
+
+def process_delivery(spark: SparkSession, state_dir: str, day: int) -> None:
+    """Fold one delivery into the reconciliation table, then record it (idempotent)."""
+    inputs = glob_names(spark, f"{state_dir}/staging/delivery_day={day}/*/*.parquet")
+    biz_dates = merge_delivery(spark, state_dir, day)
     record = {"delivery_day": day, "input_files": inputs, "biz_dates": biz_dates}
     write_text_file(spark, f"{state_dir}/manifest/delivery_day={day}.json", json.dumps(record))
 

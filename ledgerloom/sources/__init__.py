@@ -6,7 +6,6 @@ from ledgerloom.sources.lines import (
     read_line_table,
     read_table,
     read_text_lines,
-    spread,
     union_feeds,
 )
 from ledgerloom.sources.store import committed, committed_parts, exists, glob_names
@@ -27,7 +26,6 @@ __all__ = [
     "read_line_table",
     "read_table",
     "read_text_lines",
-    "spread",
     "union_feeds",
     "write_partitioned",
     "write_report",

@@ -26,20 +26,6 @@ def read_line_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name).select("file_name", "line_no", "value")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's cores).
-
-    A Parquet file is split by row group, so a table written as one large row
-    group would be parsed by a single task. A scan that already has enough
-    splits, as large inputs do, is left alone and costs no shuffle.
-    """
-    spark = df.sparkSession
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
-        return df
-    return df.repartition(wanted)
-
-
 def read_text_lines(spark: SparkSession, *paths: str, base: str | None = None) -> DataFrame:
     """Scan one or more text files or folders into a line table.
 

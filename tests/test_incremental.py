@@ -18,17 +18,11 @@ def test_sliced_run_with_interrupted_delivery(spark, small_root, scratch):
     # After each run the table holds what the lines delivered so far give.
     partial = rows_of(inc.current_orders(spark, state))
     assert partial and partial != rows_of(payments.order_reconciliation_query(spark, small_root))
-    # Simulate a stop in the middle of the next delivery: its deltas are written
-    # but the table and the manifest are not.
+    # Simulate a stop in the middle of the next delivery: its order partitions
+    # are replaced but the delivery is not yet recorded in the manifest.
     staging = os.path.join(state, "staging")
     nxt = [d for d in inc.staged_days(spark, staging) if d not in done][0]
-    (
-        inc._deltas(inc._day_rows(spark, staging, nxt))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("biz_date", "delivery_day")
-        .parquet(os.path.join(state, "deltas"))
-    )
+    assert inc.merge_delivery(spark, state, nxt)
     rest = inc.run_incremental(spark, lines, state)
     assert rest[0] == nxt
     assert inc.run_incremental(spark, lines, state) == []
