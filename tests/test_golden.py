@@ -268,3 +268,47 @@ def test_primality_matches_trial_division(spark):
         return True
 
     assert got == {v: prime(v) for v in values}
+
+
+def _python_miller_rabin(n: int) -> bool:
+    if n < 2:
+        return False
+    for p in (2, 3, 5, 7, 11, 13, 17, 19, 23, 29, 31, 37):
+        if n % p == 0:
+            return n == p
+    d, s = n - 1, 0
+    while d % 2 == 0:
+        d //= 2
+        s += 1
+    for a in (2, 3, 5, 7, 11, 13, 17, 19, 23, 29, 31, 37):
+        x = pow(a, d, n)
+        if x in (1, n - 1):
+            continue
+        for _ in range(s - 1):
+            x = x * x % n
+            if x == n - 1:
+                break
+        else:
+            return False
+    return True
+
+
+def test_primality_of_large_values(spark):
+    from ledgerloom.functions import is_prime
+
+    values = [
+        10_000_000_019,
+        10_000_000_021,
+        2**61 - 1,
+        2**61 + 1,
+        3_825_123_056_546_413_051,
+        318_665_857_834_031_151_167_461 % (2**63),
+        9_223_372_036_854_775_783,
+        9_223_372_036_854_775_807,
+        999_999_999_989 * 3,
+        1_000_000_007 * 1_000_000_009,
+    ]
+    df = spark.createDataFrame([(v,) for v in values], "v bigint")
+    got = {r.v: r.p for r in df.select("v", is_prime(F.col("v")).alias("p")).collect()}
+    assert got == {v: _python_miller_rabin(v) for v in values}
+    assert got[2**61 - 1] and got[9_223_372_036_854_775_783]
