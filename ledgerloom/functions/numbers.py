@@ -29,20 +29,20 @@ def _miller_rabin(n: Column) -> Column:
     """Deterministic Miller-Rabin for odd 64-bit ``n`` above the bases.
 
     Products of two residues stay below 2^126 and are exact in decimal(38,0).
+    The bases are a lambda variable, so the expression is written once.
     """
     d38 = "decimal(38,0)"
     nd = n.cast(d38)
     m = n - 1
-    low = m.bitwiseAND(-m)
-    s = F.round(F.log2(low)).cast("int")
+    s = F.round(F.log2(m.bitwiseAND(-m))).cast("int")
     odd = F.call_function("shiftright", m, s)
     md = m.cast(d38)
 
     def mulmod(a: Column, b: Column) -> Column:
         return ((a * b) % nd).cast(d38)
 
-    def powmod(base: int) -> Column:
-        start = F.struct(F.lit(1).cast(d38).alias("r"), (F.lit(base).cast(d38) % nd).cast(d38).alias("b"))
+    def powmod(base: Column) -> Column:
+        start = F.struct(F.lit(1).cast(d38).alias("r"), (base.cast(d38) % nd).cast(d38).alias("b"))
         return F.aggregate(
             F.sequence(F.lit(0), F.lit(62)),
             start,
@@ -55,8 +55,7 @@ def _miller_rabin(n: Column) -> Column:
             lambda acc: acc["r"],
         )
 
-    def passes(base: int) -> Column:
-        x = powmod(base)
+    def passes(x: Column) -> Column:
         squares = F.aggregate(
             F.sequence(F.lit(1), F.greatest(s - 1, F.lit(1))),
             F.struct(x.alias("x"), F.lit(False).alias("hit")),
@@ -68,10 +67,8 @@ def _miller_rabin(n: Column) -> Column:
         )
         return (x == 1) | (x == md) | squares
 
-    result = passes(MILLER_RABIN_BASES[0])
-    for base in MILLER_RABIN_BASES[1:]:
-        result = result & passes(base)
-    return result
+    bases = F.array(*[F.lit(b).cast("bigint") for b in MILLER_RABIN_BASES])
+    return F.forall(bases, lambda a: F.exists(F.array(powmod(a)), passes))
 
 
 def is_prime(n: Column) -> Column:
