@@ -145,6 +145,7 @@ def test_report_lines_and_trail(payments):
 
 
 def test_two_file_check(spark):
+    # Made-up check lines for the test, including malformed ones.
     ledger = ["c1,10.00", "c2,20.00,", "c3,5.00,W", "c5,0.10", "c5,0.20", "c6,3.00", "c6,3.00", "c7", "c8,,A"]
     provider = ["c1,10.00,A", "c2,18.50", "c4,4.00", "c5,0.30", ",,"]
     lines = lines_from(spark, ledger, "ledger/check_detail_000.txt").unionByName(
@@ -166,6 +167,7 @@ def test_two_file_check(spark):
     assert line["c4"] == "(c4,A)\tcheckResult=-4.00\tcount=1"
 
 
+# Made-up access log lines for the test, one per parsing rule.
 LOG_LINES = [
     '192.0.2.1 - "kim" [01/Jan/2024:10:00:00 +0000] "GET /a HTTP/1.1" 200 100 "-" "probe" tail',
     '192.0.2.1 - "kim" [01/Jan/2024:10:00:05 +0000] "GET /a HTTP/1.1" 200 50 "-" "probe"',
@@ -191,6 +193,7 @@ def test_access_log(spark):
 
 
 def test_pagerank_rounds(spark):
+    # A made-up link graph with a repeated edge, a dead end and a chain that drops out.
     lines = lines_from(spark, ["a b", "a b", "a c ignored", "b a", "d e", "e a", "single", ""])
     parsed = gr.edge_list(lines)
     assert parsed.filter("reject_reason = 'short_line'").count() == 2
