@@ -92,6 +92,19 @@ def reconcile_orders(
     return classify(reconcile(ledger, provider, ORDER_KEY))
 
 
+def reconcile_channels(
+    payments: DataFrame, channels: Sequence[str] | None = PROVIDER_CHANNELS
+) -> DataFrame:
+    """Ledger against providers per channel: the whole-task totals behind the verdict.
+
+    Summing store-day (or order) differences per channel gives the same nets;
+    grouping by channel alone lets partial aggregation reduce every task to a row
+    per channel before the shuffle.
+    """
+    ledger, provider = _sides(payments, channels)
+    return reconcile(ledger, provider, ("channel",))
+
+
 def reconcile_daily(
     payments: DataFrame, channels: Sequence[str] | None = PROVIDER_CHANNELS
 ) -> DataFrame:

@@ -123,8 +123,12 @@ def payment_daily_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconciliation_verdict(spark: SparkSession, root: str) -> DataFrame:
-    """One FAIL line per provider whose net difference is not zero, else SUCCESS."""
-    return rc.verdict(daily_reconciliation(common.payments(spark, root)))
+    """One FAIL line per provider whose net difference is not zero, else SUCCESS.
+
+    A provider's net is the sum of its store-day differences, which equals its
+    channel's ledger total minus its provider total; that is computed directly.
+    """
+    return rc.verdict(rc.reconcile_channels(common.payments(spark, root)))
 
 
 def order_discrepancies(spark: SparkSession, root: str) -> DataFrame:
