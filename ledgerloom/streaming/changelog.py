@@ -47,6 +47,24 @@ def write_changes(changes_dir: str):
     return write
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_IN_MEMORY_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep aggregation state in RocksDB unless the session chose a store itself.
+
+    The default store holds every key's state on the executor heap; per-order
+    and per-word state grows with the data, so RocksDB (on local disk, with
+    changes checkpointed) is the store that scales. A query keeps the store it
+    started with across restarts.
+    """
+    current = spark.conf.get(STATE_STORE, _IN_MEMORY_STORE)
+    if current in ("", _IN_MEMORY_STORE) or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE, _ROCKSDB_STORE)
+
+
 def start_changelog(
     aggregated: DataFrame,
     changes_dir: str,
@@ -55,6 +73,7 @@ def start_changelog(
     name: str | None = None,
 ) -> StreamingQuery:
     """Start an update-mode query that appends changed rows to the change log."""
+    prefer_rocksdb_state(aggregated.sparkSession)
     writer = (
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
