@@ -44,6 +44,12 @@ ORDER_COLUMNS = [
     "status",
 ]
 
+# Landed rows; the two date columns come from the folder names.
+STAGED_SCHEMA = (
+    "source string, file_name string, line_no bigint, store_code string, channel string, "
+    "order_no string, amount decimal(18,2), delivery_day int, biz_date int"
+)
+
 _NORMALIZE = {"BOH": normalize_ledger, "ALI": normalize_alipay, "WX": normalize_wechat}
 
 
@@ -102,7 +108,7 @@ def _recompute(spark: SparkSession, staging_dir: str, day: int, biz_dates: list[
         for p in glob_names(spark, f"{staging_dir}/delivery_day=*/biz_date={b}")
         if _partition_value(p, "delivery_day") <= day
     ]
-    rows = spark.read.option("basePath", staging_dir).parquet(*paths)
+    rows = spark.read.schema(STAGED_SCHEMA).option("basePath", staging_dir).parquet(*paths)
     side = F.col("source") == LEDGER
     totals = rows.groupBy(*ORDER_KEY).agg(
         F.count_if(side).alias("ledger_count"),
