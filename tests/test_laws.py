@@ -157,3 +157,19 @@ def test_task_writes_every_output(spark, small_root, scratch):
     payments.run_reconciliation_task(spark, small_root, scratch, "task")
     assert spark.read.parquet(paths["payments"]).count() == stored
     assert len(spark.read.text(paths["verdict"]).collect()) == len(lines)
+
+
+def test_source_trail_against_python(spark, odd_root):
+    rows = payments.order_source_trail(spark, odd_root).collect()
+    assert rows
+    for r in rows:
+        tag = "ALI" if r.channel == "A" else "WX"
+        ledger = ":".join(["BOH"] * r.ledger_count)
+        provider = ":".join([tag] * r.provider_count)
+        if r.provider_count == 0:
+            want = ledger
+        elif r.ledger_count == 0:
+            want = provider
+        else:
+            want = f"{ledger}:{float(r.ledger_amount)!r},{provider}:{float(r.provider_amount)!r}"
+        assert r.source_trail == want
