@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.sources.lines import LINE_SCHEMA
-from ledgerloom.sources.store import is_file
+from ledgerloom.sources.store import glob_names, is_file
 
 BATCH_COL = "batch_id"
 
@@ -86,8 +86,54 @@ def start_changelog(
     return writer.start()
 
 
+SNAPSHOT_PREFIX = "snapshot_upto="
+
+
+def _batch_ids(spark: SparkSession, changes_dir: str) -> list[int]:
+    found = glob_names(spark, f"{changes_dir}/{BATCH_COL}=*/_SUCCESS")
+    return sorted(int(p.rsplit(f"{BATCH_COL}=", 1)[1].split("/", 1)[0]) for p in found)
+
+
+def _newest_snapshot(spark: SparkSession, changes_dir: str) -> int | None:
+    found = glob_names(spark, f"{changes_dir}/_snapshots/{SNAPSHOT_PREFIX}*/_SUCCESS")
+    ids = [int(p.rsplit(SNAPSHOT_PREFIX, 1)[1].split("/", 1)[0]) for p in found]
+    return max(ids) if ids else None
+
+
 def latest(spark: SparkSession, changes_dir: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The current table: per key, the values of the latest batch that changed it."""
-    log = spark.read.parquet(changes_dir)
+    """The current table: per key, the values of the latest batch that changed it.
+
+    Reads the newest committed snapshot (see ``snapshot``) plus only the batches
+    written after it, so the read stays bounded however long the query runs.
+    """
+    upto = _newest_snapshot(spark, changes_dir)
+    batches = [b for b in _batch_ids(spark, changes_dir) if upto is None or b > upto]
+    parts = []
+    if upto is not None:
+        parts.append(spark.read.parquet(f"{changes_dir}/_snapshots/{SNAPSHOT_PREFIX}{upto}"))
+    if batches:
+        paths = [f"{changes_dir}/{BATCH_COL}={b}" for b in batches]
+        log = spark.read.option("basePath", changes_dir).parquet(*paths)
+        parts.append(log.select(*keys, *values, F.col(BATCH_COL).cast("bigint").alias(BATCH_COL)))
+    if not parts:
+        raise FileNotFoundError(f"no committed batches under {changes_dir}")
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
     newest = F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v")
-    return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def snapshot(spark: SparkSession, changes_dir: str, keys: Sequence[str], values: Sequence[str]) -> int | None:
+    """Fold the change log into a snapshot of the current table; returns its last batch.
+
+    Later reads start from the snapshot. The batches it covers are left in
+    place (they belong to the query's history) and are simply no longer read.
+    """
+    batches = _batch_ids(spark, changes_dir)
+    if not batches:
+        return None
+    upto = batches[-1]
+    current = latest(spark, changes_dir, keys, values).withColumn(BATCH_COL, F.lit(upto).cast("bigint"))
+    current.write.mode("overwrite").parquet(f"{changes_dir}/_snapshots/{SNAPSHOT_PREFIX}{upto}")
+    return upto

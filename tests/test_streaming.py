@@ -75,6 +75,10 @@ def test_word_count_and_log_rollup_survive_restart(spark, small_root, scratch):
     logs_out = os.path.join(scratch, "rollup")
     sr.start_word_count(read_line_stream(spark, text_dir), words_out).awaitTermination()
     sr.start_access_log_rollup(read_line_stream(spark, log_dir), logs_out).awaitTermination()
+    # Fold the first batches into a snapshot; later reads start from it.
+    from ledgerloom.streaming.changelog import snapshot
+
+    assert snapshot(spark, os.path.join(words_out, "changes"), ["word"], ["n"]) is not None
     reveal(text_parts[1:])
     reveal(log_parts[1:])
     sr.start_word_count(read_line_stream(spark, text_dir), words_out).awaitTermination()
