@@ -1,14 +1,17 @@
 """Ingestion of the three payment feeds and of the two-file check records.
 
 Each feed is a bag of ``;``-separated lines with fixed field positions. A feed
-layout names the positions; one ``select`` turns lines into the *payments* schema:
+layout names the positions; a few narrow projections, all within the scan's
+tasks, turn lines into the *payments* schema:
 
     source, file_name, line_no, store_code, biz_date, channel, order_no,
     amount, reject_reason, raw_line
 
 Rejected lines keep their source, file, line and raw text, get null keys and an
 amount of 0.00, and carry the first failing reason of ``short_line``, ``bad_date``
-and ``bad_amount``. The split happens once per line in its own projection.
+and ``bad_amount``. The split happens once per line in its own projection,
+and the parsed row leaves through a one-element ``inline`` so that filters on
+parsed columns run on the parsed values instead of being pushed below the parse.
 """
 
 from __future__ import annotations
