@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import delivery_date
+from ledgerloom.functions import delivery_date, field, split_fields
 from ledgerloom.operators import reconcile as rc
 from ledgerloom.operators.distinct import distinct_per_group
 from ledgerloom.operators.feeds import (
     LEDGER,
+    normalize_ledger,
     PAYMENT_COLUMNS,
     rejected_rows,
     reject_counts,
@@ -306,3 +307,17 @@ def write_reconciliation_report(spark: SparkSession, root: str, out_root: str, t
     write_report(reconciliation_report_lines(spark, root), path)
     return path
 
+
+
+def store_day_tender_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per store-day, valid ledger lines and amounts per tender name and channel.
+
+    Shows what channel N gathers (cash, cards, vouchers, look-alike names) next
+    to the reconciled Alipay and WeChat tenders. Tender names compare exactly.
+    """
+    lines = read_line_table(spark, root, common.FEED_TABLES[LEDGER])
+    with_tender = lines.withColumn("tender", field(split_fields(F.col("value"), ";"), 7))
+    rows = valid_rows(normalize_ledger(with_tender, extra=("tender",)))
+    return rows.groupBy("store_code", "biz_date", "tender", "channel").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("amount").cast("decimal(28,2)").alias("amount")
+    )

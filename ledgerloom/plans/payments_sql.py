@@ -277,3 +277,9 @@ FROM lines WHERE line_no <> 0 AND value <> ''
 GROUP BY source, value HAVING count(*) >= 2"""
 
 PAYMENTS_ALL_SQL = f"WITH {PAYMENTS_CTE} SELECT {_PAYMENT_COLS} FROM payments_all"
+
+STORE_DAY_TENDER_MIX_SQL = f"""WITH {PAYMENTS_CTE}
+SELECT store AS store_code, CAST(d8 AS INTEGER) AS biz_date, f[8] AS tender, ch AS channel,
+       count(*) AS n_lines,
+       CAST(sum(CASE WHEN f[11] = '' THEN 0 ELSE TRY_CAST(f[11] AS DECIMAL(18,2)) END) AS DECIMAL(28,2)) AS amount
+FROM ledger_rules WHERE reason IS NULL GROUP BY 1, 2, 3, 4"""

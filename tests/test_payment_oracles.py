@@ -34,6 +34,7 @@ CASES = [
     (P.order_reconciliation_own_field_rule, S.ORDER_RECONCILIATION_OWN_FIELD_RULE_SQL),
     (P.order_reconciliation_all_channels, S.ORDER_RECONCILIATION_ALL_CHANNELS_SQL),
     (P.order_reconciliation_redelivery_once, S.ORDER_RECONCILIATION_REDELIVERY_ONCE_SQL),
+    (P.store_day_tender_mix, S.STORE_DAY_TENDER_MIX_SQL),
 ]
 
 
