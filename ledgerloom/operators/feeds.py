@@ -178,7 +178,8 @@ def _steps(layout: FeedLayout, null_check: str) -> list[list[Column]]:
     # once per context and reused by every parse of the same feed.
     from pyspark import SparkContext
 
-    key = (id(SparkContext._active_spark_context), layout, null_check)
+    sc = SparkContext._active_spark_context
+    key = (sc.applicationId, sc.startTime, layout, null_check)
     if key not in _STEPS:
         _STEPS[key] = _parse_steps(layout, null_check)
     return _STEPS[key]
