@@ -1,7 +1,8 @@
 """Find benchmark passages in documents and remove them, with Spark's own functions only.
 
 Every item's windows of ten words form a hash set that is broadcast when its counted size
-allows; the windows of all documents are looked up in it as exact texts.
+allows. A window always covers one of the five-word blocks that a document is cut into, so
+only those blocks are looked up; around each hit, all windows are then verified as exact texts.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 #: Characters between words: all of ASCII but digits and letters.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 IN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+ASCII_BETWEEN = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 WINDOW_WORDS = 10
 
 
@@ -23,13 +25,25 @@ def comparable_words(text: Column | str) -> Column:
     lowered = F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(
         F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     )
-    spaced = F.trim(F.regexp_replace(lowered, BETWEEN, " "))
-    return F.when(spaced == "", F.array().cast("array<string>")).otherwise(F.split(spaced, " "))
+    words = F.split(F.trim(lowered, F.lit(ASCII_BETWEEN)), BETWEEN)
+    return F.filter(words, lambda w: w != "")
 
 
 def _windows(words: Column, width: int) -> Column:
-    starts = F.when(F.size(words) >= width, F.sequence(F.lit(1), F.size(words) - width + 1))
-    return F.transform(starts, lambda i: F.array_join(F.slice(words, i, width), " "))
+    starts = F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - width))
+    return F.transform(starts, lambda i: F.concat_ws(" ", *[F.get(words, i + n) for n in range(width)]))
+
+
+def _blocks(words: Column, width: int) -> Column:
+    """Neighbouring blocks of half a window: hash, first word's place, and the words of all windows over the block."""
+    block = (width + 1) // 2
+    before = width - block
+    places = F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - block, F.lit(block)))
+    return F.transform(places, lambda i: F.struct(
+        F.xxhash64(*[F.get(words, i + n) for n in range(block)]).alias("block"),
+        i.alias("at"),
+        F.concat_ws(" ", *[F.when(i + n >= 0, F.get(words, F.greatest(i + n, F.lit(0)))) for n in range(-before, width)]).alias("around"),
+    ))
 
 
 def benchmark_windows(benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
@@ -62,8 +76,15 @@ def find_benchmark_hits(
     found = None
     for n in widths:
         own = windows.where(F.col("width") == n).select("window", "items")
-        probes = words.select("doc_id", "text_hash", F.posexplode(_windows(F.col("words"), n)).alias("first", "window"))
-        hits = probes.join(F.broadcast(own) if small else own, "window")
+        block = (n + 1) // 2
+        parts = F.split("window", " ")
+        starts = F.sequence(F.lit(0), F.lit(n - block))
+        blocks = own.select(F.explode(F.transform(starts, lambda i: F.xxhash64(*[F.get(parts, i + k) for k in range(block)]))).alias("block")).distinct()
+        probes = words.select("doc_id", "text_hash", F.inline(_blocks(F.col("words"), n)))
+        near = probes.join(F.broadcast(blocks) if small else blocks, "block", "left_semi")
+        first = F.greatest(F.col("at") - (n - block), F.lit(0))
+        hits = near.select("doc_id", "text_hash", first.alias("from"), F.posexplode(_windows(F.split("around", " "), n)).alias("n", "window"))
+        hits = hits.join(F.broadcast(own) if small else own, "window").withColumn("first", F.col("from") + F.col("n"))
         hits = hits.select("doc_id", "text_hash", "items", F.struct("first", F.lit(n).alias("n")).alias("place"))
         found = hits if found is None else found.unionByName(hits)
     if found is None:
