@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 def strip_trailing(col: Column, delimiter: str) -> Column:
     """Remove every trailing occurrence of ``delimiter`` from ``col``."""
-    return F.regexp_replace(col, f"(?:{re.escape(delimiter)})+$", "")
+    return F.regexp_replace(col, f"(?:{re.escape(delimiter)})+\\z", "")
 
 
 def split_fields(col: Column, delimiter: str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 MONEY = "decimal(18,2)"
 MONEY_SUM = "decimal(28,2)"
 
-AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_money(text: Column, empty_is_zero: bool = True) -> Column:

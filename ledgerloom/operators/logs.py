@@ -29,7 +29,7 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
         return F.when(parsed, F.regexp_extract(value, ACCESS_LOG_PATTERN, i))
 
     size = group(7)
-    n_bytes = F.coalesce(F.when(size.rlike("^[0-9]+$"), size.try_cast("bigint")), F.lit(0).cast("bigint"))
+    n_bytes = F.coalesce(F.when(size.rlike(r"^[0-9]+\z"), size.try_cast("bigint")), F.lit(0).cast("bigint"))
     return lines.select(
         "file_name",
         "line_no",

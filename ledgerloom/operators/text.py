@@ -17,8 +17,8 @@ def tokenize(lines: DataFrame, col: str = "value", keep: tuple[str, ...] = ("fil
     and an empty line gives one. Only U+0020 splits; tabs stay inside tokens.
     """
     text = F.col(col)
-    return lines.filter(~text.rlike("^ +$")).select(
-        *keep, F.explode(F.split(F.regexp_replace(text, " +$", ""), " ")).alias("word")
+    return lines.filter(~text.rlike(r"^ +\z")).select(
+        *keep, F.explode(F.split(F.regexp_replace(text, r" +\z", ""), " ")).alias("word")
     )
 
 

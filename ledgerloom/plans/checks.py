@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import checks as ck
 from ledgerloom.operators.feeds import check_records, rejected_rows
+from ledgerloom.plans import common
 from ledgerloom.sources import read_line_table, write_report, write_table
 
 CHECK_TABLE = "check_lines"
@@ -26,12 +27,15 @@ def check_reconcile_all(spark: SparkSession, root: str) -> DataFrame:
 
 
 def two_file_amount_check(spark: SparkSession, root: str) -> DataFrame:
-    """Type A keys whose ledger and provider amounts do not balance."""
-    return ck.unbalanced(ck.reconcile_checks(_records(spark, root)))
+    """Type A keys whose ledger and provider amounts do not balance; rejected lines are set aside."""
+    records = _records(spark, root)
+    write_table(rejected_rows(records), f"{common.output_dir(spark, 'amount-check', root)}/rejects")
+    return ck.unbalanced(ck.reconcile_checks(records))
 
 
 def check_report_lines(spark: SparkSession, root: str) -> DataFrame:
-    return ck.check_report_lines(two_file_amount_check(spark, root))
+    unbalanced = ck.unbalanced(ck.reconcile_checks(_records(spark, root)))
+    return common.reported(ck.check_report_lines(unbalanced), "check-report", root)
 
 
 def check_reject_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.feeds import normalize_alipay, normalize_ledger, normalize_wechat
-from ledgerloom.sources import read_line_table, union_feeds
+from ledgerloom.sources import read_line_table, union_feeds, write_report, write_table
+from ledgerloom.sources.store import exists, glob_names, write_text_file
 
 FEED_TABLES = {"BOH": "ledger_lines", "ALI": "alipay_lines", "WX": "wechat_lines"}
 
@@ -43,6 +45,45 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+OUTPUT_SETTING = "ledgerloom.output.dir"
+
+
+def output_dir(spark: SparkSession, job: str, root: str) -> str:
+    """The folder that ``job`` writes its results for the input ``root`` to, the same in every run.
+
+    It lies under the session setting ``ledgerloom.output.dir``, or else under the shared
+    checkpoint folder.
+    """
+    base = spark.conf.get(OUTPUT_SETTING, None) or spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{base.rstrip('/')}/{job}-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as a table that replaces the one at ``path``, and read back from there."""
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def reported(df: DataFrame, job: str, root: str) -> DataFrame:
+    """Rows of a report, whose ``line`` column is also left as text files, replacing an earlier report."""
+    path = output_dir(df.sparkSession, job, root)
+    rows = stored(df, f"{path}/rows")
+    write_report(rows, f"{path}/report")
+    return rows
+
+
+def open_run(spark: SparkSession, job: str, root: str) -> str:
+    """The folder of the job's unfinished run on this input, or of a new one if the last has finished."""
+    base = output_dir(spark, job, root)
+    last = max((int(p.rsplit("run=", 1)[1]) for p in glob_names(spark, f"{base}/run=*")), default=0)
+    return f"{base}/run={last if last and not exists(spark, f'{base}/run={last}/_finished') else last + 1}"
+
+
+def close_run(spark: SparkSession, path: str) -> None:
+    """Mark a run as finished, so that the next one starts afresh."""
+    write_text_file(spark, f"{path}/_finished", "")
+
+
 def ledger(spark: SparkSession, root: str, **kw) -> DataFrame:
     return normalize_ledger(read_line_table(spark, root, FEED_TABLES["BOH"]), **kw)
 

@@ -6,16 +6,17 @@ under its state folder:
 
 * ``staging``  the delivered lines, parsed as they land (valid rows of channels
   A and W with their file, line, order key and amount), in folders by
-  ``delivery_day`` and ``biz_date``;
+  ``load``, ``delivery_day`` and ``biz_date``;
+* ``files``    the names of the delivered files, in a folder for each ``load``;
 * ``orders``   the reconciliation table, partitioned by ``biz_date``;
-* ``manifest`` one small JSON file per processed delivery, listing its files.
-
-For a delivery it recomputes the order rows of every business date the
-delivery touched from the rows of that date delivered so far (at most the few
-deliveries that carried it), replaces just those ``orders`` partitions, and then
-records the delivery in the manifest, written under a temporary name and
-renamed. The recomputation reads only landed rows, never the table it replaces,
-so a restarted run repeats an unfinished delivery without counting a line twice.
+* ``manifest`` one small JSON file per processed delivery date of a load.
+
+A run lands the files it has not seen before as one load, whatever their dates. A load counts
+once its file names are written, which is its last step; a load that stopped before is landed again in
+its own folder. For each delivery date of a load, oldest first, the job recomputes the order rows of every business
+date that delivery touched from all rows of that date landed so far, replaces just those ``orders``
+partitions, and then records the delivery. The recomputation reads only landed rows, never the table it
+replaces, so a restarted run repeats an unfinished delivery without counting a line twice.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ from ledgerloom.functions import MONEY_SUM, delivery_date, zero_money
 from ledgerloom.operators.feeds import LEDGER, normalize_alipay, normalize_ledger, normalize_wechat
 from ledgerloom.operators.reconcile import ORDER_KEY, PROVIDER_CHANNELS, classify
 from ledgerloom.plans import common
-from ledgerloom.sources import committed, glob_names, read_line_table, union_feeds
-from ledgerloom.sources.store import write_text_file
+from ledgerloom.sources import glob_names, read_line_table, union_feeds
+from ledgerloom.sources.store import committed_parts, write_text_file
 
 ORDER_COLUMNS = [
     *ORDER_KEY,
@@ -47,7 +48,13 @@ ORDER_COLUMNS = [
 # Landed rows; the two date columns come from the folder names.
 STAGED_SCHEMA = (
     "source string, file_name string, line_no bigint, store_code string, channel string, "
-    "order_no string, amount decimal(18,2), delivery_day int, biz_date int"
+    "order_no string, amount decimal(18,2), load int, delivery_day int, biz_date int"
+)
+FILE_SCHEMA = "source string, file_name string"
+ORDER_SCHEMA = (
+    "store_code string, biz_date int, channel string, order_no string, ledger_count bigint, provider_count bigint, "
+    "row_count bigint, ledger_amount decimal(28,2), provider_amount decimal(28,2), difference decimal(28,2), "
+    "reported_difference decimal(28,2), status string"
 )
 
 _NORMALIZE = {"BOH": normalize_ledger, "ALI": normalize_alipay, "WX": normalize_wechat}
@@ -57,58 +64,76 @@ def _day_number(date_col):
     return F.date_format(date_col, "yyyyMMdd").cast("int")
 
 
-def stage_deliveries(lines: dict[str, DataFrame], staging_dir: str) -> None:
-    """Land the delivered lines, parsed, by delivery date and business date.
+def delivered_files(spark: SparkSession, state_dir: str) -> DataFrame:
+    """``source`` and ``file_name`` of all files that complete loads have landed."""
+    return spark.read.schema(FILE_SCHEMA).parquet(*_complete_loads(spark, state_dir)[1])
+
+
+def _complete_loads(spark: SparkSession, state_dir: str) -> tuple[list[int], list[str]]:
+    """Numbers of the loads whose file names are written, and the folders with those."""
+    numbers = sorted(int(n) for n in committed_parts(spark, f"{state_dir}/files", "load="))
+    return numbers, [f"{state_dir}/files/load={n}" for n in numbers]
+
 
-    Each line is parsed as it lands (a narrow, per-line step). Lines whose file
-    name has no date folder cannot be placed and are not staged.
+def land_new_files(spark: SparkSession, lines: dict[str, DataFrame], state_dir: str) -> int | None:
+    """Land the lines of all files not seen before as a new load; returns its number, or None without any.
+
+    Raises ``ValueError`` if a new file's name has no delivery date, as its lines could not be placed.
     """
+    numbers, _ = _complete_loads(spark, state_dir)
+    names = union_feeds(*[df.select(F.lit(src).alias("source"), "file_name").distinct() for src, df in lines.items()])
+    new = names.join(delivered_files(spark, state_dir), ["source", "file_name"], "left_anti") if numbers else names
+    load = numbers[-1] + 1 if numbers else 1
+    pending = common.stored(new, f"{state_dir}/pending/load={load}")
+    undated = pending.where(delivery_date(F.col("file_name")).isNull()).first()
+    if undated:
+        raise ValueError(f"no delivery date in the name of file {undated['file_name']!r} of feed {undated['source']}")
+    if pending.isEmpty():
+        return None
     parsed = union_feeds(
         *[
             _NORMALIZE[src](
-                df.withColumn("delivery_day", _day_number(delivery_date(F.col("file_name")))),
+                df.join(pending.where(F.col("source") == src).select("file_name"), "file_name", "left_semi").withColumn(
+                    "delivery_day", _day_number(delivery_date(F.col("file_name")))
+                ),
                 extra=("delivery_day",),
             )
             for src, df in lines.items()
         ]
     )
-    rows = parsed.filter(
-        F.col("reject_reason").isNull()
-        & F.col("channel").isin(*PROVIDER_CHANNELS)
-        & F.col("delivery_day").isNotNull()
-    ).select("source", "file_name", "line_no", *ORDER_KEY, "amount", "delivery_day")
-    rows.write.mode("overwrite").partitionBy("delivery_day", "biz_date").parquet(staging_dir)
+    rows = parsed.filter(F.col("reject_reason").isNull() & F.col("channel").isin(*PROVIDER_CHANNELS)).select(
+        "source", "file_name", "line_no", *ORDER_KEY, "amount", "delivery_day"
+    )
+    rows.write.mode("overwrite").partitionBy("delivery_day", "biz_date").parquet(f"{state_dir}/staging/load={load}")
+    pending.write.mode("overwrite").parquet(f"{state_dir}/files/load={load}")
+    return load
 
 
 def _partition_value(path: str, name: str) -> int:
     return int(path.split(f"{name}=", 1)[1].split("/", 1)[0])
 
 
-def staged_days(spark: SparkSession, staging_dir: str) -> list[int]:
-    """Delivery dates present in the staging folder, oldest first (a folder listing)."""
-    found = glob_names(spark, f"{staging_dir}/delivery_day=*")
+def staged_days(spark: SparkSession, state_dir: str, load: int) -> list[int]:
+    """Delivery dates of a load, oldest first (a folder listing)."""
+    found = glob_names(spark, f"{state_dir}/staging/load={load}/delivery_day=*")
     return sorted({_partition_value(p, "delivery_day") for p in found})
 
 
-def touched_dates(spark: SparkSession, staging_dir: str, day: int) -> list[int]:
-    """Business dates that delivery ``day`` carried lines for."""
-    found = glob_names(spark, f"{staging_dir}/delivery_day={day}/biz_date=*")
-    return sorted({_partition_value(p, "biz_date") for p in found})
-
-
-def _recompute(spark: SparkSession, staging_dir: str, day: int, biz_dates: list[int]) -> DataFrame:
-    """Order rows of ``biz_dates`` from every row of them delivered up to ``day``.
+def _recompute(spark: SparkSession, state_dir: str, load: int, day: int, biz_dates: list[int]) -> DataFrame:
+    """Order rows of ``biz_dates`` from every row of them in earlier loads, or in this one up to ``day``.
 
     The rows are picked by folder, so the plan has no per-run literal and its
     generated code is reused from one delivery to the next.
     """
+    staging = f"{state_dir}/staging"
     paths = [
         p
         for b in biz_dates
-        for p in glob_names(spark, f"{staging_dir}/delivery_day=*/biz_date={b}")
-        if _partition_value(p, "delivery_day") <= day
+        for p in glob_names(spark, f"{staging}/load=*/delivery_day=*/biz_date={b}")
+        if _partition_value(p, "load") < load
+        or (_partition_value(p, "load") == load and _partition_value(p, "delivery_day") <= day)
     ]
-    rows = spark.read.schema(STAGED_SCHEMA).option("basePath", staging_dir).parquet(*paths)
+    rows = spark.read.schema(STAGED_SCHEMA).option("basePath", staging).parquet(*paths)
     side = F.col("source") == LEDGER
     totals = rows.groupBy(*ORDER_KEY).agg(
         F.count_if(side).alias("ledger_count"),
@@ -121,13 +146,13 @@ def _recompute(spark: SparkSession, staging_dir: str, day: int, biz_dates: list[
     return classify(recon).select(*ORDER_COLUMNS)
 
 
-def merge_delivery(spark: SparkSession, state_dir: str, day: int) -> list[int]:
-    """Replace the order partitions delivery ``day`` touched; returns those dates."""
-    staging = f"{state_dir}/staging"
-    biz_dates = touched_dates(spark, staging, day)
+def merge_delivery(spark: SparkSession, state_dir: str, load: int, day: int) -> list[int]:
+    """Replace the order partitions that a load's delivery ``day`` touched; returns those dates."""
+    found = glob_names(spark, f"{state_dir}/staging/load={load}/delivery_day={day}/biz_date=*")
+    biz_dates = sorted({_partition_value(p, "biz_date") for p in found})
     if biz_dates:
         (
-            _recompute(spark, staging, day, biz_dates)
+            _recompute(spark, state_dir, load, day, biz_dates)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("biz_date")
@@ -136,46 +161,42 @@ def merge_delivery(spark: SparkSession, state_dir: str, day: int) -> list[int]:
     return biz_dates
 
 
-def process_delivery(spark: SparkSession, state_dir: str, day: int) -> None:
-    """Fold one delivery into the reconciliation table, then record it (idempotent)."""
-    inputs = glob_names(spark, f"{state_dir}/staging/delivery_day={day}/*/*.parquet")
-    biz_dates = merge_delivery(spark, state_dir, day)
-    record = {"delivery_day": day, "input_files": inputs, "biz_dates": biz_dates}
-    write_text_file(spark, f"{state_dir}/manifest/delivery_day={day}.json", json.dumps(record))
-
-
-def processed_days(spark: SparkSession, state_dir: str) -> set[int]:
-    """Deliveries recorded in the manifest."""
-    found = glob_names(spark, f"{state_dir}/manifest/delivery_day=*.json")
-    return {int(p.rsplit("delivery_day=", 1)[1][: -len(".json")]) for p in found}
+def waiting_deliveries(spark: SparkSession, state_dir: str) -> list[tuple[int, int]]:
+    """(load, delivery date) of all landed deliveries that the manifest lacks, in order."""
+    done = {p.rsplit("/", 1)[1] for p in glob_names(spark, f"{state_dir}/manifest/*.json")}
+    return [
+        (load, day)
+        for load in _complete_loads(spark, state_dir)[0]
+        for day in staged_days(spark, state_dir, load)
+        if f"load={load}-day={day}.json" not in done
+    ]
 
 
 def run_incremental(
     spark: SparkSession, lines: dict[str, DataFrame], state_dir: str, max_deliveries: int | None = None
 ) -> list[int]:
-    """Process every delivery not yet in the manifest, oldest first; returns those processed.
+    """Land new files and fold in every delivery not yet in the manifest; returns their dates.
 
-    The lines are staged by delivery date once per state folder. ``max_deliveries``
-    stops after that many deliveries (to run the job in slices).
+    ``lines`` may hold all files so far or only new ones. ``max_deliveries`` stops after that many
+    deliveries (to run the job in slices); files delivered since wait for a run that has none left over.
     """
     state_dir = state_dir.rstrip("/")
-    staging = f"{state_dir}/staging"
-    if not committed(spark, staging):
-        stage_deliveries(lines, staging)
-    done = processed_days(spark, state_dir)
-    processed = []
-    for day in staged_days(spark, staging):
-        if day in done:
-            continue
-        if max_deliveries is not None and len(processed) >= max_deliveries:
-            break
-        process_delivery(spark, state_dir, day)
-        processed.append(day)
-    return processed
+    waiting = waiting_deliveries(spark, state_dir)
+    processed: list[int] = []
+    while True:
+        for load, day in waiting:
+            if max_deliveries is not None and len(processed) >= max_deliveries:
+                return processed
+            record = {"load": load, "delivery_day": day, "biz_dates": merge_delivery(spark, state_dir, load, day)}
+            write_text_file(spark, f"{state_dir}/manifest/load={load}-day={day}.json", json.dumps(record))
+            processed.append(day)
+        if land_new_files(spark, lines, state_dir) is None:
+            return processed
+        waiting = waiting_deliveries(spark, state_dir)
 
 
 def current_orders(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir.rstrip('/')}/orders").select(*ORDER_COLUMNS)
+    return spark.read.schema(ORDER_SCHEMA).parquet(f"{state_dir.rstrip('/')}/orders").select(*ORDER_COLUMNS)
 
 
 def feed_lines(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -183,7 +204,11 @@ def feed_lines(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def order_recon_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Build the order reconciliation delivery by delivery and return the final table."""
-    state_dir = common.work_dir(spark, "order-recon-upsert")
+    """Build the order reconciliation delivery by delivery and return the final table.
+
+    A stopped run goes on where it was.
+    """
+    state_dir = common.open_run(spark, "orders-by-delivery", root)
     run_incremental(spark, feed_lines(spark, root), state_dir)
+    common.close_run(spark, state_dir)
     return current_orders(spark, state_dir)

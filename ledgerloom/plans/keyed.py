@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import keyed as kd
+from ledgerloom.plans import common
 from ledgerloom.sources import read_table, write_table
+from ledgerloom.sources.store import rename
 
 BOUND = 3
 
@@ -27,13 +31,25 @@ def keyed_filter_below(spark: SparkSession, root: str, below: int = BOUND) -> Da
 
 
 def keyed_overlay(spark: SparkSession, root: str) -> DataFrame:
-    return kd.overlay(kd.integer_keys(_base(spark, root)), _updates(spark, root))
-
-
-def write_overlay(spark: SparkSession, root: str, out_path: str) -> str:
-    """Write the overlaid table as the new base at ``out_path``, replacing it."""
-    write_table(keyed_overlay(spark, root), out_path)
-    return out_path
+    """The base table overlaid with the updates, stored beside the input tables rather than over them."""
+    path = common.output_dir(spark, "overlay", root)
+    return common.stored(kd.overlay(kd.integer_keys(_base(spark, root)), _updates(spark, root)), path)
+
+
+def write_overlay(spark: SparkSession, base_path: str, updates: DataFrame) -> str:
+    """Overlay ``updates`` on the table at ``base_path`` and put the result in its place.
+
+    The new table is written beside the old one and then swapped in, so the base can be read until
+    the end. The old table stays under the returned path.
+    """
+    base = spark.read.parquet(base_path).select("key", "value")
+    mark = uuid.uuid4().hex
+    new, old = f"{base_path.rstrip('/')}.new-{mark}", f"{base_path.rstrip('/')}.old-{mark}"
+    write_table(kd.overlay(kd.integer_keys(base), updates), new)
+    rename(spark, base_path, old)
+    rename(spark, new, base_path)
+    spark.catalog.refreshByPath(base_path)
+    return old
 
 
 def keyed_lookup(spark: SparkSession, root: str) -> DataFrame:

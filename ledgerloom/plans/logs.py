@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import logs as lg
+from ledgerloom.plans import common
 from ledgerloom.plans.payments import top_n
 from ledgerloom.sources import read_line_table, write_report, write_table
 
@@ -26,11 +27,12 @@ def access_log_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def access_log_report_lines(spark: SparkSession, root: str) -> DataFrame:
-    return lg.rollup_report_lines(access_log_rollup(spark, root))
+    return common.reported(lg.rollup_report_lines(access_log_rollup(spark, root)), "log-report", root)
 
 
 def access_log_unmatched_lines(spark: SparkSession, root: str) -> DataFrame:
-    return lg.unmatched_lines(_lines(spark, root))
+    """Lines that do not fit the log format, stored in a quarantine table."""
+    return common.stored(lg.unmatched_lines(_lines(spark, root)), common.output_dir(spark, "log-quarantine", root))
 
 
 def top_requests_by_bytes(spark: SparkSession, root: str, top: int = 20) -> DataFrame:

@@ -14,14 +14,15 @@ from ledgerloom.operators import reconcile as rc
 from ledgerloom.operators.distinct import distinct_per_group
 from ledgerloom.operators.feeds import (
     LEDGER,
+    normalize_alipay,
     normalize_ledger,
+    normalize_wechat,
     PAYMENT_COLUMNS,
-    rejected_rows,
     reject_counts,
     valid_rows,
 )
 from ledgerloom.plans import common
-from ledgerloom.sources import read_line_table, write_partitioned, write_report, write_table, write_verdict
+from ledgerloom.sources import read_line_table, read_text_lines, union_feeds, write_partitioned, write_report, write_verdict
 
 RECON_ORDER_COLUMNS = [*rc.ORDER_KEY, *rc.RECON_COLUMNS, "reported_difference", "status"]
 RECON_DAY_COLUMNS = [*rc.DAY_KEY, *rc.RECON_COLUMNS, "status"]
@@ -46,8 +47,9 @@ def ingest_wechat_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_payment_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """The valid rows of all three feeds, duplicates kept."""
-    return valid_rows(common.payments(spark, root))
+    """The valid rows of all three feeds, duplicates kept; writes them and the quarantined rest."""
+    path = f"{common.output_dir(spark, 'payments', root)}/lines"
+    return valid_rows(write_payment_lines(common.payments(spark, root), path))
 
 
 def payment_reject_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -55,15 +57,15 @@ def payment_reject_counts(spark: SparkSession, root: str) -> DataFrame:
     return reject_counts(common.payments(spark, root), by="source")
 
 
-def write_payment_tables(payments: DataFrame, payments_path: str, quarantine_path: str) -> None:
-    """Valid rows to a table partitioned by ``biz_date``; rejects to a quarantine table.
+def write_payment_lines(payments: DataFrame, path: str) -> DataFrame:
+    """Store parsed lines in one pass and read them back.
 
-    The two writes each scan and parse the lines; parsing is narrow and cheap,
-    whereas caching the parsed lines with their raw text would hold the whole
-    input in executor memory or local disk.
+    Folders ``rejected=false`` hold the payments by ``biz_date``, folders ``rejected=true`` the quarantined lines with
+    their reason and raw text. Reading with the known schema also works when either has no row.
     """
-    write_partitioned(valid_rows(payments), payments_path, "biz_date")
-    write_table(rejected_rows(payments), quarantine_path)
+    rows = payments.withColumn("rejected", F.col("reject_reason").isNotNull())
+    write_partitioned(rows, path, "rejected", "biz_date")
+    return payments.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 # Reconciliation ------------------------------------------------------------
@@ -89,27 +91,49 @@ def run_reconciliation_task(spark: SparkSession, root: str, out_root: str, task:
 
     Returns the paths written.
     """
+    return reconcile_payments(common.payments(spark, root), out_root, task)
+
+
+def reconcile_payments(payments: DataFrame, out_root: str, task: str) -> dict[str, str]:
+    """``run_reconciliation_task`` for payments that are parsed already."""
     base = f"{out_root.rstrip('/')}/{task}"
     paths = {
-        "payments": f"{base}/payments",
-        "quarantine": f"{base}/quarantine",
+        "lines": f"{base}/lines",
         "orders": f"{base}/order_reconciliation",
         "daily": f"{base}/daily_reconciliation",
     }
-    write_payment_tables(common.payments(spark, root), paths["payments"], paths["quarantine"])
-    stored = spark.read.parquet(paths["payments"]).select(*PAYMENT_COLUMNS)
-    write_table(order_reconciliation(stored), paths["orders"])
-    orders = spark.read.parquet(paths["orders"])
-    write_table(rc.days_from_orders(orders).select(*RECON_DAY_COLUMNS), paths["daily"])
-    daily = spark.read.parquet(paths["daily"])
+    lines = write_payment_lines(payments, paths["lines"])
+    valid = lines.where(~F.col("rejected")).select(*PAYMENT_COLUMNS)
+    orders = common.stored(order_reconciliation(valid), paths["orders"])
+    daily = common.stored(rc.days_from_orders(orders).select(*RECON_DAY_COLUMNS), paths["daily"])
     paths["verdict"] = write_verdict(rc.verdict(daily), out_root, task)
     return paths
 
 
+def reconcile_feed_files(spark: SparkSession, folders: dict[str, str], out_root: str, task: str = "task") -> DataFrame:
+    """The whole task from delivered text files; returns the lines of its two text reports.
+
+    ``folders`` maps BOH, ALI and WX to the folders of their files. Besides the tables and the verdict,
+    ``<out_root>/<task>/discrepancies`` gets a line per order that does not balance: its key, a tab and its report text.
+    """
+    lines = {source: read_text_lines(spark, path) for source, path in folders.items()}
+    payments = union_feeds(normalize_ledger(lines["BOH"]), normalize_alipay(lines["ALI"]), normalize_wechat(lines["WX"]))
+    paths = reconcile_payments(payments, out_root, task)
+    orders = spark.read.parquet(paths["orders"])
+    shown = rc.report_lines(rc.discrepancies(orders))
+    key = F.concat(F.lit("("), F.concat_ws(",", *[F.col(c).cast("string") for c in rc.ORDER_KEY]), F.lit(")"))
+    paths["discrepancies"] = f"{out_root.rstrip('/')}/{task}/discrepancies"
+    write_report(shown.select(F.concat(key, F.lit("\t"), "line").alias("line")), paths["discrepancies"])
+    reports = [
+        spark.read.option("lineSep", "\n").text(paths[name]).select(F.lit(name).alias("report"), F.col("value").alias("line"))
+        for name in ("discrepancies", "verdict")
+    ]
+    return reports[0].unionByName(reports[1])
+
+
 def payment_order_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """The flagship job: run the whole task and return the stored order reconciliation."""
-    out_root = common.work_dir(spark, "reconciliation")
-    paths = run_reconciliation_task(spark, root, out_root, "task")
+    paths = run_reconciliation_task(spark, root, common.output_dir(spark, "reconciliation", root), "task")
     return spark.read.parquet(paths["orders"]).select(*RECON_ORDER_COLUMNS)
 
 
@@ -119,7 +143,12 @@ def order_reconciliation_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_daily_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Ledger against providers per store, business date and channel."""
+    """Ledger against providers per store, business date and channel, stored as the store-day table."""
+    return common.stored(daily_reconciliation_query(spark, root), common.output_dir(spark, "store-days", root))
+
+
+def daily_reconciliation_query(spark: SparkSession, root: str) -> DataFrame:
+    """Per store-day reconciliation straight from the line tables, without writing."""
     return daily_reconciliation(common.payments(spark, root))
 
 
@@ -129,7 +158,11 @@ def reconciliation_verdict(spark: SparkSession, root: str) -> DataFrame:
     A provider's net is the sum of its store-day differences, which equals its
     channel's ledger total minus its provider total; that is computed directly.
     """
-    return rc.verdict(rc.reconcile_channels(common.payments(spark, root)))
+    lines = common.stored(
+        rc.verdict(rc.reconcile_channels(common.payments(spark, root))), f"{common.output_dir(spark, 'verdict', root)}/rows"
+    )
+    write_verdict(lines, common.output_dir(spark, "verdict", root), "task")
+    return lines
 
 
 def order_discrepancies(spark: SparkSession, root: str) -> DataFrame:
@@ -139,7 +172,7 @@ def order_discrepancies(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_discrepancies(spark: SparkSession, root: str) -> DataFrame:
     """Store-days whose difference is not zero."""
-    return rc.discrepancies(payment_daily_reconciliation(spark, root))
+    return rc.discrepancies(daily_reconciliation_query(spark, root))
 
 
 def order_totals_by_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -298,13 +331,13 @@ def order_reconciliation_all_channels(spark: SparkSession, root: str) -> DataFra
 
 def reconciliation_report_lines(spark: SparkSession, root: str) -> DataFrame:
     """Report text of every discrepant order, ledger amount first."""
-    return rc.report_lines(order_discrepancies(spark, root))
+    return common.reported(rc.report_lines(order_discrepancies(spark, root)), "order-report", root)
 
 
 def write_reconciliation_report(spark: SparkSession, root: str, out_root: str, task: str) -> str:
     """Write the order report lines as text files under the task folder."""
     path = f"{out_root.rstrip('/')}/{task}/report"
-    write_report(reconciliation_report_lines(spark, root), path)
+    write_report(rc.report_lines(order_discrepancies(spark, root)), path)
     return path
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import text as tx
+from ledgerloom.plans import common
 from ledgerloom.sources import read_line_table, write_report
 
 TEXT_TABLE = "text_lines"
@@ -19,7 +20,7 @@ def word_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_count_report_lines(spark: SparkSession, root: str) -> DataFrame:
-    return tx.word_report_lines(word_count(spark, root))
+    return common.reported(tx.word_report_lines(word_count(spark, root)), "word-report", root)
 
 
 def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
@@ -32,5 +33,5 @@ def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
 
 def run_word_count_job(spark: SparkSession, root: str, out_dir: str) -> str:
     path = f"{out_dir}/report"
-    write_report(word_count_report_lines(spark, root), path)
+    write_report(tx.word_report_lines(word_count(spark, root)), path)
     return path

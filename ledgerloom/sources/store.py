@@ -52,6 +52,14 @@ def glob_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in found)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that does not exist yet."""
+    p, fs = _fs(spark, source)
+    to = _fs(spark, target)[0]
+    if fs.exists(to) or not fs.rename(p, to):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file atomically: to a hidden temporary name, then renamed."""
     jvm = spark._jvm

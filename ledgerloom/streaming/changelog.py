@@ -48,7 +48,6 @@ def write_changes(changes_dir: str):
 
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_IN_MEMORY_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 _ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -60,8 +59,7 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
     changes checkpointed) is the store that scales. A query keeps the store it
     started with across restarts.
     """
-    current = spark.conf.get(STATE_STORE, _IN_MEMORY_STORE)
-    if current in ("", _IN_MEMORY_STORE) or current.endswith("HDFSBackedStateStoreProvider"):
+    if spark.conf.get(STATE_STORE, None) is None:
         spark.conf.set(STATE_STORE, _ROCKSDB_STORE)
 
 

@@ -17,12 +17,16 @@ from ledgerloom.operators.feeds import (
 from ledgerloom.operators.reconcile import ORDER_KEY, PROVIDER_CHANNELS, classify
 from ledgerloom.plans import common
 from ledgerloom.sources.lines import union_feeds
-from ledgerloom.streaming.changelog import latest, read_line_stream, start_changelog
-
-# Lines arrive up to six days after their business date, so per-order state is
-# kept for seven days of business time past the newest date seen.
-LATE_LINES = "7 days"
+from ledgerloom.streaming.changelog import read_line_stream, write_changes
 
+PAYMENT_SCHEMA = (
+    "source string, file_name string, line_no bigint, store_code string, biz_date int, channel string, "
+    "order_no string, amount decimal(18,2), reject_reason string, raw_line string"
+)
+TOTALS_SCHEMA = (
+    "store_code string, biz_date int, channel string, order_no string, ledger_count bigint, provider_count bigint, "
+    "row_count bigint, ledger_amount decimal(28,2), provider_amount decimal(28,2)"
+)
 _RECON_VALUES = ["ledger_count", "provider_count", "row_count", "ledger_amount", "provider_amount"]
 
 
@@ -67,65 +71,61 @@ def feed_paths(root: str) -> dict[str, str]:
 
 def streaming_payments_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the three feeds as a stream into payments and quarantine tables."""
-    out_dir = common.work_dir(spark, "payments-stream")
+    out_dir = common.open_run(spark, "payments-stream", root)
     for query in start_payments_ingest(payment_stream(spark, feed_paths(root)), out_dir):
         query.awaitTermination()
+    common.close_run(spark, out_dir)
     return read_ingested(spark, out_dir)
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     """Both ingest sinks read back as one payments table, valid and rejected rows."""
-    valid = spark.read.parquet(f"{out_dir}/payments").select(*PAYMENT_COLUMNS)
-    rejected = spark.read.parquet(f"{out_dir}/quarantine").select(*PAYMENT_COLUMNS)
+    valid = spark.read.schema(PAYMENT_SCHEMA).parquet(f"{out_dir}/payments").select(*PAYMENT_COLUMNS)
+    rejected = spark.read.schema(PAYMENT_SCHEMA).parquet(f"{out_dir}/quarantine").select(*PAYMENT_COLUMNS)
     return valid.unionByName(rejected)
 
 
-def _business_time(biz_date):
-    """Event time of a business date; an impossible date keeps its state a month longer."""
-    text = biz_date.cast("string")
-    month_end = F.add_months(F.try_to_timestamp(F.concat(F.substring(text, 1, 6), F.lit("01")), F.lit("yyyyMMdd")), 1)
-    return F.coalesce(
-        F.try_to_timestamp(text, F.lit("yyyyMMdd")),
-        month_end.cast("timestamp"),
-        F.lit("9999-12-31 00:00:00").cast("timestamp"),
-    )
-
-
-def order_state_stream(parsed: DataFrame, channels=PROVIDER_CHANNELS) -> DataFrame:
-    """Running per-order side counts and sums, with state kept seven days past the date."""
-    rows = parsed.filter(F.col("reject_reason").isNull() & F.col("channel").isin(list(channels)))
+def _side_totals(rows: DataFrame) -> DataFrame:
+    """Counts and sums of both sides per order key."""
     side = F.col("source") == LEDGER
     amount = F.col("amount")
-    return (
-        rows.withColumn("_event", _business_time(F.col("biz_date")))
-        .withWatermark("_event", LATE_LINES)
-        .groupBy(*ORDER_KEY, "_event")
-        .agg(
-            F.count_if(side).alias("ledger_count"),
-            F.count_if(~side).alias("provider_count"),
-            F.count(F.lit(1)).alias("row_count"),
-            F.coalesce(F.sum(F.when(side, amount)), zero_money()).cast(MONEY_SUM).alias("ledger_amount"),
-            F.coalesce(F.sum(F.when(~side, amount)), zero_money()).cast(MONEY_SUM).alias("provider_amount"),
-        )
-        .drop("_event")
+    return rows.groupBy(*ORDER_KEY).agg(
+        F.count_if(side).alias("ledger_count"),
+        F.count_if(~side).alias("provider_count"),
+        F.count(F.lit(1)).alias("row_count"),
+        F.coalesce(F.sum(F.when(side, amount)), zero_money()).cast(MONEY_SUM).alias("ledger_amount"),
+        F.coalesce(F.sum(F.when(~side, amount)), zero_money()).cast(MONEY_SUM).alias("provider_amount"),
     )
 
 
-def start_order_reconciliation(parsed: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
-    return start_changelog(
-        order_state_stream(parsed), f"{out_dir}/changes", f"{out_dir}/_checkpoint", available_now
+def start_order_reconciliation(
+    parsed: DataFrame, out_dir: str, available_now: bool = True, channels=PROVIDER_CHANNELS
+) -> StreamingQuery:
+    """Write each batch's totals per order key to that batch's folder under ``changes``.
+
+    Totals of different batches add up, so no state is held that a late line, or a line with an
+    impossible date, could miss; a batch that is run again replaces its own folder.
+    """
+    rows = parsed.filter(F.col("reject_reason").isNull() & F.col("channel").isin(list(channels)))
+    write = write_changes(f"{out_dir}/changes")
+    writer = rows.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoint").foreachBatch(
+        lambda batch, batch_id: write(_side_totals(batch), batch_id)
     )
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def current_order_reconciliation(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The reconciliation table as of the last committed batch."""
-    state = latest(spark, f"{out_dir}/changes", ORDER_KEY, _RECON_VALUES)
+    """The reconciliation table as of the last committed batch: the sum of all batches."""
+    batches = spark.read.schema(TOTALS_SCHEMA).parquet(f"{out_dir}/changes")
+    sums = [F.sum(c).cast(MONEY_SUM if c.endswith("amount") else "long").alias(c) for c in _RECON_VALUES]
+    state = batches.groupBy(*ORDER_KEY).agg(*sums)
     recon = state.withColumn("difference", (F.col("ledger_amount") - F.col("provider_amount")).cast(MONEY_SUM))
     return classify(recon)
 
 
 def streaming_order_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Keep the order reconciliation current while feed files stream in."""
-    out_dir = common.work_dir(spark, "orders-stream")
+    out_dir = common.open_run(spark, "orders-stream", root)
     start_order_reconciliation(payment_stream(spark, feed_paths(root)), out_dir).awaitTermination()
+    common.close_run(spark, out_dir)
     return current_order_reconciliation(spark, out_dir)

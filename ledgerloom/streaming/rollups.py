@@ -22,9 +22,10 @@ def current_word_count(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def streaming_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Word counts kept current while text files stream in."""
-    out_dir = common.work_dir(spark, "words-stream")
+    out_dir = common.open_run(spark, "words-stream", root)
     lines = read_line_stream(spark, f"{root.rstrip('/')}/text_lines.parquet")
     start_word_count(lines, out_dir).awaitTermination()
+    common.close_run(spark, out_dir)
     return current_word_count(spark, out_dir)
 
 
@@ -39,7 +40,8 @@ def current_access_log_rollup(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def streaming_access_log_rollup(spark: SparkSession, root: str) -> DataFrame:
     """The access-log roll-up kept current while log files stream in."""
-    out_dir = common.work_dir(spark, "log-stream")
+    out_dir = common.open_run(spark, "log-stream", root)
     lines = read_line_stream(spark, f"{root.rstrip('/')}/access_log.parquet")
     start_access_log_rollup(lines, out_dir).awaitTermination()
+    common.close_run(spark, out_dir)
     return current_access_log_rollup(spark, out_dir)
