@@ -65,11 +65,12 @@ def _decide(
     n_ranges: int,
     choose: Callable[[np.ndarray, pa.RecordBatch, int], np.ndarray],
     judge: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
+    hash_bits: int = 64,
 ) -> DataFrame:
     """``doc_id`` and ``at`` of the windows that ``judge`` picks among all equal ones.
 
     ``choose`` tells which places of a text take part. ``judge`` gets the documents and places of all windows
-    with hashes of one range, ordered by hash, and where each hash begins.
+    with hashes of one range, ordered by hash, and where each hash begins. Only the first ``hash_bits`` are compared.
     """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +80,7 @@ def _decide(
                 rows = batch.slice(done, len(part))
                 done += len(part)
                 words, bounds = _word_hashes(part)
-                hashes = _window_hashes(words, width)
+                hashes = _window_hashes(words, width) >> np.uint64(64 - hash_bits)
                 sizes = np.diff(bounds)
                 doc = np.repeat(np.arange(len(part)), sizes)[: len(hashes)]
                 at = np.arange(len(hashes)) - bounds[doc]
@@ -89,7 +90,7 @@ def _decide(
                 ids = rows.column(0).to_numpy(zero_copy_only=False)[doc[real]]
                 order = np.argsort(hashes)
                 hashes, at, ids = hashes[order], at[order], ids[order]
-                edges = np.searchsorted(hashes, np.array([(i << 64) // n_ranges for i in range(1, n_ranges)], dtype=np.uint64))
+                edges = np.searchsorted(hashes, np.array([(i << hash_bits) // n_ranges for i in range(1, n_ranges)], dtype=np.uint64))
                 edges = [0, *edges.tolist(), len(hashes)]
                 full = [i for i in range(n_ranges) if edges[i] < edges[i + 1]]
                 packed = [[_pack(np.diff(x[edges[i] : edges[i + 1]], prepend=x.dtype.type(0)) if x is hashes else x[edges[i] : edges[i + 1]]) for i in full] for x in (hashes, ids, at)]
@@ -127,7 +128,8 @@ def find_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS)
         indexed = np.logical_or.reduceat(at % block == 0, first)
         return np.repeat(several & indexed, size)
 
-    hits = _decide(docs, block, n_ranges, everywhere, shared_blocks)
+    # A false hit costs only a look in the second pass. The bits grow with the corpus, which keeps them rare.
+    hits = _decide(docs, block, n_ranges, everywhere, shared_blocks, min(64, 20 + int(windows).bit_length()))
     hits = hits.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("hits"))
     near = staged(docs.join(hits, "doc_id").select("doc_id", "text", "hits"), "passage-candidates")
 
