@@ -71,7 +71,7 @@ class LogBilinear:
         n = len(stream) - CONTEXT
         return sum(own[CONTEXT - i - 1 : CONTEXT - i - 1 + n] * self.distance[i] for i in range(CONTEXT))
 
-    def log_probabilities(self, stream: np.ndarray, block: int = 8_192) -> np.ndarray:
+    def log_probabilities(self, stream: np.ndarray, block: int = 1_024) -> np.ndarray:
         """Natural log of each class's normalised probability after its context."""
         out = np.empty(len(stream) - CONTEXT)
         for start in range(0, len(out), block):
@@ -83,7 +83,7 @@ class LogBilinear:
         return out
 
     def train(self, stream: np.ndarray, real: np.ndarray, noise: np.ndarray, rng: np.random.Generator, state: np.ndarray,
-              batch: int = 2_048, samples: int = 64, rate: float = 0.1) -> None:
+              batch: int = 2_048, samples: int = 32, rate: float = 0.1) -> None:
         """One pass of noise-contrastive estimation with AdaGrad steps; ``real`` marks true targets.
 
         The noise words of a batch are shared by its targets, which makes its gradients matrix products.
