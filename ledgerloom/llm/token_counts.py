@@ -14,6 +14,7 @@ computed once per distinct chunk, and a running sum composes them into documents
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import re
@@ -184,7 +185,7 @@ class TokenCounter:
         return np.concatenate(counts) if counts else np.zeros(0, np.int64)
 
 
-_COUNTERS: dict[int, TokenCounter] = {}
+_COUNTERS: dict[str, TokenCounter] = {}
 
 
 def count_tokens(text: Column | str, tokenizer_file: str, spark) -> Column:
@@ -196,14 +197,14 @@ def count_tokens(text: Column | str, tokenizer_file: str, spark) -> Column:
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
     TokenCounter(definition)
-    shared = spark.sparkContext.broadcast(definition)
+    shared, name = spark.sparkContext.broadcast(definition), hashlib.sha256(definition.encode()).hexdigest()
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        own = _COUNTERS.get(shared.id)
+        own = _COUNTERS.get(name)
         if own is None:
             _COUNTERS.clear()
-            own = _COUNTERS[shared.id] = TokenCounter(shared.value)
+            own = _COUNTERS[name] = TokenCounter(shared.value)
         return pa.array(own.texts(texts))
 
     return count(text)
