@@ -21,6 +21,8 @@ from ledgerloom.llm.words import is_held_out, slices
 
 BUCKETS = 1 << 16
 UNKNOWN = "und"
+#: N-grams take about 50 times the bytes of their text while it is read.
+SLICE_BYTES = 3_000_000
 #: Odd 32-bit constants that mix one, two and three neighbouring characters into a bucket.
 MIX = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 
@@ -88,7 +90,7 @@ def predict_language(text: Column | str, model: LanguageModel, spark) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         own = shared.value
         names, scores = [], []
-        for part in slices(texts):
+        for part in slices(texts, SLICE_BYTES):
             buckets, bounds, letters = ngram_buckets(part)
             if own.languages:
                 logits = np.stack([np.add.reduceat(w[buckets], bounds[:-1]) for w in own.weights.T], axis=1)
@@ -143,7 +145,7 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 1500, epoch
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(BUCKETS, dtype=np.int64)
     for batch in batches:
-        for part in slices(batch.column(0)):
+        for part in slices(batch.column(0), SLICE_BYTES):
             buckets, bounds, _ = ngram_buckets(part)
             for start, end in zip(bounds[:-1], bounds[1:]):
                 seen = np.zeros(BUCKETS, dtype=bool)
@@ -156,7 +158,7 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 def _ngram_vectors(texts: pa.Array) -> pa.Array:
     """Each text's distinct buckets with their share of its n-grams, and a number to order texts by."""
     found, shares, digests = [], [], []
-    for part in slices(texts):
+    for part in slices(texts, SLICE_BYTES):
         buckets, bounds, _ = ngram_buckets(part)
         for start, end in zip(bounds[:-1], bounds[1:]):
             own, n = np.unique(buckets[start:end], return_counts=True)
