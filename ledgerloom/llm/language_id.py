@@ -129,12 +129,13 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 1500, epoch
     spread = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, rows_per_language / n))])
     sample = labelled.where(spread < share[F.col("lang")])
-    vector = F.arrow_udf(_ngram_vectors, "bucket array<int>, tf array<double>, digest long")
+    vector = F.arrow_udf(_ngram_vectors, "bucket array<int>, tf array<float>, digest long")
     vectors = sample.select("lang", vector("text").alias("v")).select("lang", "v.*").toPandas()
     rows = [
-        (languages.index(r.lang), np.asarray(r.bucket, dtype=np.int64), np.asarray(r.tf) * idf[r.bucket])
+        (languages.index(r.lang), np.asarray(r.bucket, np.int32), (np.asarray(r.tf) * idf[r.bucket]).astype(np.float32))
         for r in vectors.sort_values(["digest"]).itertuples()
     ]
+    del vectors
     apart, learning = rows[::5], [r for i, r in enumerate(rows) if i % 5] or rows
     weights, bias = _follow_the_leader(learning, len(languages), epochs)
     logits = np.array([x @ weights[b] + bias for _, b, x in apart])
@@ -163,10 +164,10 @@ def _ngram_vectors(texts: pa.Array) -> pa.Array:
         for start, end in zip(bounds[:-1], bounds[1:]):
             own, n = np.unique(buckets[start:end], return_counts=True)
             found.append(own.astype(np.int32))
-            shares.append(n / (end - start))
+            shares.append((n / (end - start)).astype(np.float32))
             digests.append(int((own.astype(np.uint64) * n.astype(np.uint64) * np.uint64(MIX[2])).sum() >> np.uint64(2)))
     return pa.StructArray.from_arrays(
-        [pa.array(found, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float64())), pa.array(digests, pa.int64())],
+        [pa.array(found, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32())), pa.array(digests, pa.int64())],
         ["bucket", "tf", "digest"],
     )
 
