@@ -99,6 +99,8 @@ def reconcile_payments(payments: DataFrame, out_root: str, task: str) -> dict[st
     base = f"{out_root.rstrip('/')}/{task}"
     paths = {
         "lines": f"{base}/lines",
+        "payments": f"{base}/lines/rejected=false",
+        "quarantine": f"{base}/lines/rejected=true",
         "orders": f"{base}/order_reconciliation",
         "daily": f"{base}/daily_reconciliation",
     }

@@ -177,7 +177,7 @@ def test_source_trail_against_python(spark, odd_root):
 
 def test_parsing_needs_no_shuffle(spark, small_root):
     # Parsing and the rows written to the payments table stay in the scan's tasks.
-    plan = _plan(payments.union_payment_feeds(spark, small_root))
+    plan = _plan(valid_rows(common.payments(spark, small_root)))
     assert "Exchange" not in plan
     # A filter on parsed columns runs after the parse instead of re-parsing inside it.
     assert "Generate inline" in plan
