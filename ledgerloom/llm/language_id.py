@@ -111,8 +111,8 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 1500, epoch
     """Learn from the columns ``text`` and ``lang``; rows with a null in either are passed over.
 
     Document frequencies are counted over all rows. The regression is fitted on about
-    ``rows_per_language`` rows of each language, chosen by a hash of the text, so the driver holds
-    a bounded number of n-gram vectors. One in five of them is kept apart for the temperature.
+    ``rows_per_language`` rows of each language, chosen by a hash of the text and each text once, so the
+    driver holds a bounded number of n-gram vectors however often a text is repeated. One in five of them is kept apart for the temperature.
     An empty table gives a model without languages.
     """
     labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
@@ -128,7 +128,7 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 1500, epoch
 
     spread = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, rows_per_language / n))])
-    sample = labelled.where(spread < share[F.col("lang")])
+    sample = labelled.where(spread < share[F.col("lang")]).distinct()
     vector = F.arrow_udf(_ngram_vectors, "bucket array<int>, tf array<float>, digest long")
     vectors = sample.select("lang", vector("text").alias("v")).select("lang", "v.*").toPandas()
     rows = [

@@ -1,22 +1,24 @@
 """Remove passages that an earlier document already has, word for word.
 
-The first pass cuts every document into neighbouring blocks of seven words and looks up the
-seven words at every place of every document among them; a passage of 13 words always covers a whole
-block. Around each hit the second pass extends to all windows of 13 words and gives each
-to the document with the smallest id, which joins them into maximal repeats.
+The first pass cuts every document into neighbouring blocks of seven words and probes them with the
+seven words at every place of all other documents; a passage of 13 words always covers a whole
+block. Around each block that another document has, the second pass extends to all windows of 13 words
+and gives each to the document with the smallest id, which joins them into maximal repeats.
 
-Hashes travel packed by range, many in a row of a table, so that a common passage is a few bytes
-for each place it stands in rather than a pair for every two documents.
+Hashes travel packed by range, many in a row of a table. Each part of a batch first settles what it can on
+its own, so a passage that very many documents share sends a few windows from each part, not one from each document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ PASSAGE_WORDS = 13
 #: Windows in one range of hashes, on average; it bounds what a task holds at once.
 RANGE_WINDOWS = 3_000_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_PACKED = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,25 +62,42 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").reshape(-1)
 
 
+def _starts(hashes: np.ndarray) -> np.ndarray:
+    """Where each distinct one of the sorted ``hashes`` begins."""
+    return np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1]))) if len(hashes) else np.zeros(0, np.int64)
+
+
+def _least_and_greatest(ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each window, the smallest and the largest document among those with the same hash."""
+    if not len(ids):
+        return ids, ids
+    size = np.diff(np.append(first, len(ids)))
+    return np.repeat(np.minimum.reduceat(ids, first), size), np.repeat(np.maximum.reduceat(ids, first), size)
+
+
 def _decide(
     docs: DataFrame,
     width: int,
     n_ranges: int,
     choose: Callable[[np.ndarray, pa.RecordBatch, int], np.ndarray],
-    judge: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
+    judge: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
     hash_bits: int = 64,
+    every: int = 1,
 ) -> DataFrame:
-    """``doc_id`` and ``at`` of the windows that ``judge`` picks among all equal ones.
+    """``doc_id`` and ``at`` of the windows that ``judge`` picks among all equal ones; some may come twice.
 
-    ``choose`` tells which places of a text take part. ``judge`` gets the documents and places of all windows
-    with hashes of one range, ordered by hash, and where each hash begins. Only the first ``hash_bits`` are compared.
+    ``choose`` tells which places of a text take part. ``judge`` gets the documents and places of windows ordered
+    by hash, and where each hash begins. It returns which of them are picked whatever other windows there are, and
+    which must still meet those of other parts. Only the first ``hash_bits`` are compared, and places that
+    ``every`` does not divide are given as -1.
     """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turn = count(TaskContext.get().partitionId())
         for batch in batches:
             done = 0
             for part in slices(batch.column(1), 16_000_000):
-                rows = batch.slice(done, len(part))
+                texts = batch.slice(done, len(part))
                 done += len(part)
                 words, bounds = _word_hashes(part)
                 hashes = _window_hashes(words, width) >> np.uint64(64 - hash_bits)
@@ -85,28 +105,35 @@ def _decide(
                 doc = np.repeat(np.arange(len(part)), sizes)[: len(hashes)]
                 at = np.arange(len(hashes)) - bounds[doc]
                 real = at <= sizes[doc] - width
-                real &= choose(at, rows, bounds)[: len(hashes)]
+                real &= choose(at, texts, bounds)[: len(hashes)]
                 hashes, at = hashes[real], at[real]
-                ids = rows.column(0).to_numpy(zero_copy_only=False)[doc[real]]
+                ids = texts.column(0).to_numpy(zero_copy_only=False)[doc[real]]
                 order = np.argsort(hashes)
-                hashes, at, ids = hashes[order], at[order], ids[order]
+                hashes, at, ids = hashes[order], np.where(at % every == 0, at, -1)[order], ids[order]
+                picked, unsettled = judge(ids, at, _starts(hashes))
+                settled = [_pack(ids[picked]), _pack(at[picked])]
+                hashes, at, ids = hashes[unsettled], at[unsettled], ids[unsettled]
                 edges = np.searchsorted(hashes, np.array([(i << hash_bits) // n_ranges for i in range(1, n_ranges)], dtype=np.uint64))
                 edges = [0, *edges.tolist(), len(hashes)]
-                full = [i for i in range(n_ranges) if edges[i] < edges[i + 1]]
-                packed = [[_pack(np.diff(x[edges[i] : edges[i + 1]], prepend=x.dtype.type(0)) if x is hashes else x[edges[i] : edges[i + 1]]) for i in full] for x in (hashes, ids, at)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(full, pa.int32()), *(pa.array(x, pa.binary()) for x in packed)], ["range", "hashes", "ids", "places"]
-                )
+                rows = [
+                    (i, _pack(np.diff(hashes[a:b], prepend=np.uint64(0))), _pack(ids[a:b]), _pack(at[a:b]))
+                    for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b
+                ]
+                if picked.any():  # negative ranges only pass on what is settled
+                    rows.append((-1 - next(turn) % n_ranges, None, *settled))
+                columns = zip(*rows) if rows else [[]] * 4
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _PACKED)], ["range", "hashes", "ids", "places"])
 
     def gather(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes = np.concatenate([np.cumsum(_unpack(x).view(np.uint64)) for x in rows["hashes"]])
-        order = np.argsort(hashes, kind="stable")
-        hashes = hashes[order]
-        ids = np.concatenate([_unpack(x) for x in rows["ids"]])[order]
-        at = np.concatenate([_unpack(x) for x in rows["places"]])[order]
-        first = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
-        picked = judge(ids, at, first)
-        return pd.DataFrame({"doc_id": ids[picked], "at": at[picked].astype(np.int32)})
+        ids = np.concatenate([_unpack(x) for x in rows["ids"]])
+        at = np.concatenate([_unpack(x) for x in rows["places"]])
+        if rows["range"].iat[0] >= 0:
+            hashes = np.concatenate([np.cumsum(_unpack(x).view(np.uint64)) for x in rows["hashes"]])
+            order = np.argsort(hashes)
+            ids, at = ids[order], at[order]
+            picked, _ = judge(ids, at, _starts(hashes[order]))
+            ids, at = ids[picked], at[picked]
+        return pd.DataFrame({"doc_id": ids, "at": at.astype(np.int32)})
 
     packed = docs.mapInArrow(spread, "range int, hashes binary, ids binary, places binary")
     return packed.groupBy("range").applyInPandas(gather, "doc_id long, at int")
@@ -122,14 +149,12 @@ def find_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS)
     def everywhere(at: np.ndarray, rows: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
         return np.ones(len(at), dtype=bool)
 
-    def shared_blocks(ids: np.ndarray, at: np.ndarray, first: np.ndarray) -> np.ndarray:
-        size = np.diff(np.append(first, len(ids)))
-        several = np.minimum.reduceat(ids, first) < np.maximum.reduceat(ids, first)
-        indexed = np.logical_or.reduceat(at % block == 0, first)
-        return np.repeat(several & indexed, size)
+    def shared_blocks(ids: np.ndarray, at: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        least, greatest = _least_and_greatest(ids, first)
+        return (least < greatest) & (at >= 0), (ids == least) | (ids == greatest)
 
     # A false hit costs only a look in the second pass. The bits grow with the corpus, which keeps them rare.
-    hits = _decide(docs, block, n_ranges, everywhere, shared_blocks, min(64, 20 + int(windows).bit_length()))
+    hits = _decide(docs, block, n_ranges, everywhere, shared_blocks, min(64, 20 + int(windows).bit_length()), block)
     hits = hits.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("hits"))
     near = staged(docs.join(hits, "doc_id").select("doc_id", "text", "hits"), "passage-candidates")
 
@@ -143,8 +168,9 @@ def find_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS)
         np.add.at(covers, places + 1, -1)
         return np.cumsum(covers)[:-1] > 0
 
-    def later_documents(ids: np.ndarray, at: np.ndarray, first: np.ndarray) -> np.ndarray:
-        return ids > np.repeat(np.minimum.reduceat(ids, first), np.diff(np.append(first, len(ids))))
+    def later_documents(ids: np.ndarray, at: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        least, _ = _least_and_greatest(ids, first)
+        return ids > least, ids == least
 
     repeats = _decide(near, passage_words, n_ranges, around_hits, later_documents)
     return repeats.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("starts"))

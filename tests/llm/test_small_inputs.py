@@ -93,7 +93,18 @@ def test_near_duplicates_keep_one_of_each_group(docs, empty):
     assert simhash.group_near_duplicates(empty).count() == 0
 
 
-def test_repeated_passages_match_brute_force(docs, empty):
+@pytest.fixture(scope="module")
+def quoting_docs(spark):
+    """Made-up texts that quote 12 passages in any order, many of them from their first word on."""
+    rng, passages = random.Random(8), [_passage(100 + i, 8 + i) for i in range(12)]
+    texts = [" ".join([*rng.choices(passages, k=3), _passage(i, rng.randint(0, 9)), rng.choice(passages)]) for i in range(150)]
+    return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6).cache()
+
+
+@pytest.mark.parametrize("table", ["docs", "quoting_docs"])
+def test_repeated_passages_match_brute_force(table, request, monkeypatch, empty):
+    docs = request.getfixturevalue(table)
+    monkeypatch.setattr(repeated_passages, "RANGE_WINDOWS", 2_000)
     rows = {r.doc_id: (r.text or "").split() for r in docs.collect() if r.doc_id is not None}
     first: dict[tuple, int] = {}
     for k, words in rows.items():
