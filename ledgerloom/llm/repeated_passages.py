@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,12 +55,12 @@ def _window_hashes(words: np.ndarray, width: int) -> np.ndarray:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Byte planes of 64-bit numbers: equal high bytes lie together and compress to almost nothing."""
-    return np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Compressed byte planes of 64-bit numbers: equal high bytes lie together and take almost nothing."""
+    return zstandard.compress(np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").reshape(-1)
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view("<i8").reshape(-1)
 
 
 def _starts(hashes: np.ndarray) -> np.ndarray:
