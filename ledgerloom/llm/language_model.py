@@ -44,8 +44,12 @@ class Vocabulary:
     class_tokens: np.ndarray
     class_words: np.ndarray
 
-    def word_class(self, word: str) -> int:
-        return self.frequent.get(word) or 1 + FREQUENT + crc32(word[-2:].encode()) % ENDINGS
+    def word_classes(self, words: pa.Array) -> np.ndarray:
+        endings = pc.utf8_slice_codeunits(words, -2).dictionary_encode()
+        by_ending = np.array([1 + FREQUENT + crc32(e.encode()) % ENDINGS for e in endings.dictionary.to_pylist()], dtype=np.int16)
+        place = pc.fill_null(pc.index_in(words, pa.array(list(self.frequent), words.type)), -1).to_numpy()
+        own = np.array([*self.frequent.values(), 0], dtype=np.int16)[place]
+        return np.where(place >= 0, own, by_ending[endings.indices.to_numpy()]) if len(words) else own
 
 
 class LogBilinear:
@@ -74,12 +78,15 @@ class LogBilinear:
     def log_probabilities(self, stream: np.ndarray, block: int = 1_024) -> np.ndarray:
         """Natural log of each class's normalised probability after its context."""
         out = np.empty(len(stream) - CONTEXT)
+        targets, ones = np.ascontiguousarray(self.target.T), np.ones(CLASSES, dtype=np.float32)
         for start in range(0, len(out), block):
             part = stream[start : start + block + CONTEXT]
-            logits = self.expected(part) @ self.target.T + self.bias
-            logits -= logits.max(axis=1, keepdims=True)
+            logits = self.expected(part) @ targets
+            logits += self.bias
+            if np.abs(logits).max() > 80:  # beyond it, exponentials of single precision overflow or vanish
+                logits -= logits.max(axis=1, keepdims=True)
             chosen = logits[np.arange(len(logits)), part[CONTEXT:]]
-            out[start : start + len(logits)] = chosen - np.log(np.exp(logits).sum(axis=1))
+            out[start : start + len(logits)] = chosen - np.log(np.exp(logits, out=logits) @ ones)
         return out
 
     def train(self, stream: np.ndarray, real: np.ndarray, noise: np.ndarray, rng: np.random.Generator, state: np.ndarray,
@@ -132,7 +139,7 @@ def _streams(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[np.ndarr
     for part in slices(texts):
         words, bounds = split_words(part, lower=True)
         coded = words.dictionary_encode()
-        classes = np.array([vocabulary.word_class(w) for w in coded.dictionary.to_pylist()], dtype=np.int16)
+        classes = vocabulary.word_classes(coded.dictionary)
         text = np.repeat(np.arange(len(part)), np.diff(bounds))
         stream = np.zeros(len(words) + len(part) * (CONTEXT + 1), dtype=np.int16)
         places = np.arange(len(words)) + (text + 1) * CONTEXT + text
