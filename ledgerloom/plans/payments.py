@@ -49,7 +49,7 @@ def ingest_wechat_lines(spark: SparkSession, root: str) -> DataFrame:
 def union_payment_feeds(spark: SparkSession, root: str) -> DataFrame:
     """The valid rows of all three feeds, duplicates kept; writes them and the quarantined rest."""
     path = f"{common.output_dir(spark, 'payments', root)}/lines"
-    return valid_rows(write_payment_lines(common.payments(spark, root), path))
+    return valid_rows(write_payment_lines(common.payments(spark, root), path)).select(*PAYMENT_COLUMNS)
 
 
 def payment_reject_counts(spark: SparkSession, root: str) -> DataFrame:
