@@ -1,9 +1,11 @@
 """Score texts with a log-bilinear language model trained by noise-contrastive estimation.
 
-Every occurring word is counted over the whole training corpus. The neural part predicts the
-next word's class from the classes of the words before it: each frequent word is a class
-of its own, and all others are classed by their ending. Within a class, a word has its
-smoothed share of the class's counts, so the probabilities of all words add up to one.
+The model predicts each next word from the words before it. Its vocabulary holds every word that occurs
+often enough to learn from, so it grows with the training corpus. To keep normalisation affordable, a word's
+probability is that of its class times its own within the class, both from the context: the most frequent words
+are classes of their own, all others are classed by their ending. The words of a class too rare to learn
+from are predicted together and have their smoothed share of each other's counts, so the
+probabilities of all words add up to one.
 
 Tasks train replicas of the model on the documents they hold and their parameters are
 averaged, so all training documents take part and nothing but parameters is gathered.
@@ -24,91 +26,164 @@ from zlib import crc32
 from ledgerloom.llm.staging import staged
 from ledgerloom.llm.words import is_held_out, slices, split_words
 
-#: Classes: 0 is the end of a text, then frequent words, then endings.
+#: Classes: 0 is the end of a text, then frequent words, then endings, at least so many.
 FREQUENT, ENDINGS = 127, 128
 CLASSES = 1 + FREQUENT + ENDINGS
+ENDING_LETTERS = 3
 CONTEXT = 5
 DIMENSIONS = 24
 SMOOTHING = 0.1
+#: A word is learned from so many occurrences on, and from more in a large corpus.
+LEAST_COUNT = 5
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Corpus totals, and exact counts of the most frequent words; ``words`` is bounded."""
+    """Corpus totals and the learned words, most frequent first.
+
+    The model knows units: 0 is the end of a text, then come the learned ``words``, then for each ending all
+    rarer words that have it. ``unit_tokens`` and ``unit_classes`` are by unit, ``rare_words`` by ending.
+    """
 
     tokens: int
     distinct: int
     ends: int
-    words: dict[str, int]
-    frequent: dict[str, int]
-    class_tokens: np.ndarray
-    class_words: np.ndarray
+    words: pa.Array
+    unit_tokens: np.ndarray
+    unit_classes: np.ndarray
+    rare_words: np.ndarray
+
+    @property
+    def classes(self) -> int:
+        return 1 + FREQUENT + len(self.rare_words)
+
+    def word_units(self, words: pa.Array) -> np.ndarray:
+        endings = pc.utf8_slice_codeunits(words, -ENDING_LETTERS).dictionary_encode()
+        by_ending = np.array([crc32(e.encode()) % len(self.rare_words) for e in endings.dictionary.to_pylist()], dtype=np.int32)
+        place = pc.fill_null(pc.index_in(words, self.words), -1).to_numpy()
+        return np.where(place >= 0, place, by_ending[endings.indices.to_numpy()] + len(self.words)) + 1 if len(words) else place
+
 
-    def word_classes(self, words: pa.Array) -> np.ndarray:
-        endings = pc.utf8_slice_codeunits(words, -2).dictionary_encode()
-        by_ending = np.array([1 + FREQUENT + crc32(e.encode()) % ENDINGS for e in endings.dictionary.to_pylist()], dtype=np.int16)
-        place = pc.fill_null(pc.index_in(words, pa.array(list(self.frequent), words.type)), -1).to_numpy()
-        own = np.array([*self.frequent.values(), 0], dtype=np.int16)[place]
-        return np.where(place >= 0, own, by_ending[endings.indices.to_numpy()]) if len(words) else own
+class WordVectors:
+    """What the model knows of each unit beyond its class: vectors as context and as target.
+
+    Those of contexts start at random, so that units of one class can part; those of targets start at zero.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, context: np.ndarray | None = None, target: np.ndarray | None = None):
+        shape = (len(vocabulary.unit_classes), DIMENSIONS)
+        self.context = np.random.default_rng(5).normal(0, 0.1, shape).astype(np.float32) if context is None else context
+        self.target = np.zeros(shape, np.float32) if target is None else target
+        self.classes = vocabulary.unit_classes
+        self.bias = np.log(vocabulary.unit_tokens + 1).astype(np.float32)
+        by_class = np.argsort(self.classes, kind="stable")
+        self.members = np.split(by_class, np.cumsum(np.bincount(self.classes, minlength=vocabulary.classes))[:-1])
+        #: Noise units are drawn by their frequency from those that share a class.
+        self.drawable = np.cumsum(np.where(self.classes > FREQUENT, vocabulary.unit_tokens + 1.0, 0.0))
+        self.squares = np.ones((2, len(self.classes)), np.float32)
+
+    def draw(self, n: int, rng: np.random.Generator) -> np.ndarray:
+        return np.searchsorted(self.drawable, rng.random(n) * self.drawable[-1], side="right")
+
+    def step(self, side: int, units: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+        """An AdaGrad step of the named units alone, with one step size for each vector."""
+        order = np.argsort(units, kind="stable")
+        found, first = np.unique(units[order], return_index=True)
+        total = np.add.reduceat(gradient[order], first, axis=0)
+        self.squares[side, found] += np.einsum("ij,ij->i", total, total)
+        (self.context, self.target)[side][found] -= rate * total / np.sqrt(self.squares[side, found])[:, None]
 
 
 class LogBilinear:
-    """Word vectors of contexts and targets, joined by one diagonal matrix for each distance."""
+    """Word vectors of contexts and targets, joined by one diagonal matrix for each distance.
+
+    Classes have vectors of their own; with ``words``, those of each unit are added to its class's as context and
+    tell it from the others of its class as target.
+    """
 
-    def __init__(self, flat: np.ndarray | None = None, seed: int = 7):
-        shapes = {"context": (CLASSES, DIMENSIONS), "target": (CLASSES, DIMENSIONS), "distance": (CONTEXT, DIMENSIONS), "bias": (CLASSES,)}
+    def __init__(self, flat: np.ndarray | None = None, seed: int = 7, classes: int = CLASSES, words: WordVectors | None = None):
+        shapes = {"context": (classes, DIMENSIONS), "target": (classes, DIMENSIONS), "distance": (CONTEXT, DIMENSIONS), "bias": (classes,)}
         if flat is None:
             rng = np.random.default_rng(seed)
             flat = np.concatenate([
-                rng.normal(0, 0.3, CLASSES * DIMENSIONS * 2), np.full(CONTEXT * DIMENSIONS, 0.5), np.zeros(CLASSES)
+                rng.normal(0, 0.3, classes * DIMENSIONS * 2), np.full(CONTEXT * DIMENSIONS, 0.5), np.zeros(classes)
             ])
         self.flat = np.array(flat, dtype=np.float32)
+        self.classes, self.words = classes, words
         at = 0
         for name, shape in shapes.items():
             size = int(np.prod(shape))
             setattr(self, name, self.flat[at : at + size].reshape(shape))
             at += size
 
-    def expected(self, stream: np.ndarray) -> np.ndarray:
-        """The predicted target vector for each place of a stream of classes after the first ``CONTEXT``."""
-        own = self.context[stream]
-        n = len(stream) - CONTEXT
+    def class_stream(self, stream: np.ndarray) -> np.ndarray:
+        return stream if self.words is None else self.words.classes[stream]
+
+    def vectors(self, stream: np.ndarray) -> np.ndarray:
+        own = self.context[self.class_stream(stream)]
+        return own if self.words is None else own + self.words.context[stream]
+
+    def expected(self, own: np.ndarray) -> np.ndarray:
+        """The predicted target vector for each place after the first ``CONTEXT``, from the context vectors of all."""
+        n = len(own) - CONTEXT
         return sum(own[CONTEXT - i - 1 : CONTEXT - i - 1 + n] * self.distance[i] for i in range(CONTEXT))
 
-    def log_probabilities(self, stream: np.ndarray, block: int = 1_024) -> np.ndarray:
-        """Natural log of each class's normalised probability after its context."""
+    def log_probabilities(self, stream: np.ndarray, block: int = 1_024, blocks: int = 256) -> np.ndarray:
+        """Natural log of each unit's normalised probability after its context, or each class's without ``words``."""
         out = np.empty(len(stream) - CONTEXT)
-        targets, ones = np.ascontiguousarray(self.target.T), np.ones(CLASSES, dtype=np.float32)
-        for start in range(0, len(out), block):
-            part = stream[start : start + block + CONTEXT]
-            logits = self.expected(part) @ targets
-            logits += self.bias
-            if np.abs(logits).max() > 80:  # beyond it, exponentials of single precision overflow or vanish
-                logits -= logits.max(axis=1, keepdims=True)
-            chosen = logits[np.arange(len(logits)), part[CONTEXT:]]
-            out[start : start + len(logits)] = chosen - np.log(np.exp(logits, out=logits) @ ones)
+        targets = np.ascontiguousarray(self.target.T)
+        for begin in range(0, len(out), block * blocks):
+            part = stream[begin : begin + block * blocks + CONTEXT]
+            x, classes = self.expected(self.vectors(part)), self.class_stream(part[CONTEXT:])
+            logs = out[begin : begin + len(x)]
+            for start in range(0, len(x), block):
+                at = slice(start, start + block)
+                logs[at] = _log_shares(x[at] @ targets, self.bias, classes[at])
+            if self.words is not None:
+                self._add_within_classes(logs, x, part[CONTEXT:], classes, block)
         return out
 
+    def _add_within_classes(self, logs: np.ndarray, x: np.ndarray, units: np.ndarray, classes: np.ndarray, block: int) -> None:
+        order = np.argsort(classes, kind="stable")
+        found, first = np.unique(classes[order], return_index=True)
+        for k, start, end in zip(found, first, np.append(first[1:], len(order))):
+            members = self.words.members[k]
+            if len(members) > 1:
+                targets, bias = np.ascontiguousarray(self.words.target[members].T), self.words.bias[members]
+                for at in range(start, end, block):
+                    own = order[at : min(end, at + block)]
+                    logs[own] += _log_shares(x[own] @ targets, bias, np.searchsorted(members, units[own]))
+
     def train(self, stream: np.ndarray, real: np.ndarray, noise: np.ndarray, rng: np.random.Generator, state: np.ndarray,
-              batch: int = 2_048, samples: int = 32, rate: float = 0.1) -> None:
+              batch: int = 2_048, samples: int = 64, rate: float = 0.1) -> None:
         """One pass of noise-contrastive estimation with AdaGrad steps; ``real`` marks true targets.
 
-        The noise words of a batch are shared by its targets, which makes its gradients matrix products.
+        The noise classes and words of a batch are shared by its targets, which makes its gradients matrix products.
+        A word's frequency is its bias, so only what the context adds to it is left to learn.
         """
         shift = np.log(samples * noise).astype(np.float32)
-        squares = LogBilinear(state)
+        squares, words = LogBilinear(state, classes=self.classes), self.words
         for start in range(0, len(stream) - CONTEXT, batch):
-            part = stream[start : start + batch + CONTEXT]
+            units = stream[start : start + batch + CONTEXT]
+            part = self.class_stream(units)
             weight = real[start + CONTEXT : start + batch + CONTEXT].astype(np.float32)
-            target, drawn = part[CONTEXT:], rng.choice(CLASSES, samples, p=noise)
-            own = self.context[part]
-            x = self.expected(part)
+            target, drawn = part[CONTEXT:], rng.choice(self.classes, samples, p=noise)
+            own = self.vectors(units)
+            x = self.expected(own)
             data = np.einsum("ij,ij->i", x, self.target[target]) + self.bias[target] - shift[target]
             false = x @ self.target[drawn].T + self.bias[drawn] - shift[drawn]
             g_data = (_sigmoid(data) - 1) * weight
             g_false = _sigmoid(false) * weight[:, None]
             g_x = g_data[:, None] * self.target[target] + g_false @ self.target[drawn]
-            gradient = LogBilinear(np.zeros_like(self.flat))
+
+            shared = np.flatnonzero((target > FREQUENT) & (weight > 0))
+            word, near, others = units[CONTEXT:][shared], x[shared], words.draw(samples, rng)
+            t_word, t_others = words.target[word], words.target[others]
+            g_word = _sigmoid(np.einsum("ij,ij->i", near, t_word) - np.log(samples, dtype=np.float32)) - 1
+            g_others = _sigmoid(near @ t_others.T - np.log(samples, dtype=np.float32))
+            g_x[shared] += g_word[:, None] * t_word + g_others @ t_others
+
+            gradient = LogBilinear(np.zeros_like(self.flat), classes=self.classes)
             g_own = np.zeros_like(own)
             for i in range(CONTEXT):
                 at = slice(CONTEXT - i - 1, CONTEXT - i - 1 + len(x))
@@ -117,13 +192,24 @@ class LogBilinear:
             _add_by_class(gradient.context, part, g_own)
             _add_by_class(gradient.target, target, g_data[:, None] * x)
             np.add.at(gradient.target, drawn, g_false.T @ x)
-            gradient.bias += np.bincount(target, g_data, CLASSES) + np.bincount(drawn, g_false.sum(axis=0), CLASSES)
+            gradient.bias += np.bincount(target, g_data, self.classes) + np.bincount(drawn, g_false.sum(axis=0), self.classes)
             gradient.flat /= max(1.0, weight.sum())
             squares.flat += gradient.flat**2
             self.flat -= rate * gradient.flat / np.sqrt(squares.flat)
+            words.step(0, units, g_own, 4 * rate)
+            words.step(1, np.append(word, others), np.concatenate((g_word[:, None] * near, g_others.T @ near)), 4 * rate)
         state[:] = squares.flat
 
 
+def _log_shares(logits: np.ndarray, bias: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The log of the chosen one's share in each row's exponentials; ``logits`` is overwritten."""
+    logits += bias
+    if np.abs(logits).max() > 80:  # beyond it, exponentials of single precision overflow or vanish
+        logits -= logits.max(axis=1, keepdims=True)
+    own = logits[np.arange(len(logits)), chosen]
+    return own - np.log(np.exp(logits, out=logits) @ np.ones(logits.shape[1], dtype=np.float32))
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -135,15 +221,15 @@ def _add_by_class(total: np.ndarray, classes: np.ndarray, rows: np.ndarray) -> N
 
 
 def _streams(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.DictionaryArray]]:
-    """For parts of a batch: classes with ends before and after each text, each text's places, coded words."""
+    """For parts of a batch: units with ends before and after each text, each text's places, coded words."""
     for part in slices(texts):
         words, bounds = split_words(part, lower=True)
         coded = words.dictionary_encode()
-        classes = vocabulary.word_classes(coded.dictionary)
+        units = vocabulary.word_units(coded.dictionary)
         text = np.repeat(np.arange(len(part)), np.diff(bounds))
-        stream = np.zeros(len(words) + len(part) * (CONTEXT + 1), dtype=np.int16)
+        stream = np.zeros(len(words) + len(part) * (CONTEXT + 1), dtype=np.int32)
         places = np.arange(len(words)) + (text + 1) * CONTEXT + text
-        stream[places] = classes[coded.indices.to_numpy()] if len(words) else 0
+        stream[places] = units[coded.indices.to_numpy()] if len(words) else 0
         ends = bounds[1:] + np.arange(1, len(part) + 1) * (CONTEXT + 1) - 1
         yield stream, places, ends, coded
 
@@ -160,50 +246,82 @@ def count_words(training: DataFrame) -> DataFrame:
     return training.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def build_vocabulary(counts: DataFrame, ends: int, most_words: int = 300_000) -> Vocabulary:
-    """Corpus totals over all ``counts``, and the ``most_words`` most frequent words with theirs.
+def build_vocabulary(counts: DataFrame, ends: int) -> Vocabulary:
+    """Corpus totals over all ``counts``, and all words frequent enough to learn from.
 
-    Words left out are looked up in ``counts`` when texts are scored.
+    The least number of occurrences grows with the square root of the corpus, and the vocabulary about so too.
+    Rarer words are looked up in ``counts`` when texts are scored.
     """
-    top = counts.orderBy(F.desc("n"), "word").limit(most_words).toPandas()
-    words = dict(zip(top["word"], top["n"].astype(int)))
-    frequent = {w: i + 1 for i, w in enumerate(list(words)[:FREQUENT])}
-    ending = F.crc32(F.right("word", F.lit(2)).cast("binary")) % ENDINGS
-    rest = counts.where(~F.col("word").isin(list(frequent))) if frequent else counts
-    tokens, distinct = np.zeros(CLASSES), np.zeros(CLASSES)
-    for r in rest.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
-        tokens[1 + FREQUENT + r["ending"]], distinct[1 + FREQUENT + r["ending"]] = r["n"], r["words"]
-    for word, k in frequent.items():
-        tokens[k] = words[word]
-    tokens[0] = ends
-    n_words = int(distinct.sum()) + len(frequent)
-    return Vocabulary(int(tokens.sum()), n_words + (ends > 0), ends, words, frequent, tokens, distinct)
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
+    least = max(LEAST_COUNT, int(total["n"] ** 0.5 / 500))
+    top = counts.where(F.col("n") >= least).select("word", "n").toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    words, n = top["word"].combine_chunks(), top["n"].to_numpy()
+    endings = max(ENDINGS, int(len(words) ** 0.5))
+    tokens, distinct = np.zeros(endings), np.zeros(endings)
+    ending = F.crc32(F.right("word", F.lit(ENDING_LETTERS)).cast("binary")) % endings
+    rare = counts.where(F.col("n") < least).groupBy(ending.alias("ending"))
+    for r in rare.agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+        tokens[r["ending"]], distinct[r["ending"]] = r["n"], r["words"]
+    own = [crc32(e.encode()) % endings for e in pc.utf8_slice_codeunits(words[FREQUENT:], -ENDING_LETTERS).to_pylist()]
+    classes = np.concatenate((
+        np.arange(1 + min(FREQUENT, len(words))), 1 + FREQUENT + np.array(own, dtype=np.int64), 1 + FREQUENT + np.arange(endings)
+    ))
+    unit_tokens = np.concatenate(([ends], n, tokens)).astype(np.float64)
+    return Vocabulary(total["n"] + ends, total["words"] + (ends > 0), ends, words, unit_tokens, classes.astype(np.int32), distinct)
 
 
 def train_model(training: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
-    """The average of the replicas that tasks train on all of the ``text`` column, weighted by tokens."""
+    """The average of the replicas that tasks train on all of the ``text`` column, weighted by tokens.
+
+    A unit's own vectors are averaged over the tasks that met it, weighted by how often they did.
+    """
     shared = training.sparkSession.sparkContext.broadcast(vocabulary)
-    noise = (vocabulary.class_tokens + 1) ** 0.75
+    noise = (np.bincount(vocabulary.unit_classes, vocabulary.unit_tokens, vocabulary.classes) + 1) ** 0.75
     noise /= noise.sum()
+    columns = [f"v{i}" for i in range(2 * DIMENSIONS)]
 
     def replica(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, rng, seen = LogBilinear(), np.random.default_rng(11), 0
+        known = shared.value
+        words = WordVectors(known)
+        model, rng = LogBilinear(classes=known.classes, words=words), np.random.default_rng(11)
         model.bias[:] = np.log(noise)
         state = np.full(len(model.flat), 1e-6, dtype=np.float32)
+        seen = np.zeros(len(known.unit_classes), dtype=np.int64)
         for batch in batches:
-            for stream, places, ends, _ in _streams(batch.column(0), shared.value):
+            for stream, places, ends, _ in _streams(batch.column(0), known):
                 real = np.zeros(len(stream), dtype=bool)
                 real[places] = real[ends] = True
                 model.train(stream, real, noise, rng, state)
-                seen += int(real.sum())
-        if seen:
-            columns = [pa.array([seen]), pa.array([model.flat.tolist()], pa.list_(pa.float64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["seen", "parameters"])
-
-    replicas = training.select("text").mapInArrow(replica, "seen long, parameters array<double>")
-    each = replicas.select("seen", F.posexplode("parameters").alias("place", "value"))
-    mean = each.groupBy("place").agg((F.sum(F.col("value") * F.col("seen")) / F.sum("seen")).alias("value")).toPandas()
-    return LogBilinear(mean.sort_values("place")["value"].to_numpy()) if len(mean) else LogBilinear()
+                seen += np.bincount(stream[real], minlength=len(seen))
+        if seen.any():
+            # The classes' parameters follow the units' as rows of the same width.
+            width = 2 * DIMENSIONS
+            flat = np.append(model.flat, np.zeros(-len(model.flat) % width, np.float32)).reshape(-1, width)
+            met = np.flatnonzero(seen)
+            places = np.concatenate((met, len(seen) + np.arange(len(flat))))
+            weights = np.concatenate((seen[met], np.full(len(flat), seen.sum())))
+            for start in range(0, len(places), 50_000):
+                at = places[start : start + 50_000]
+                own = at[at < len(seen)]
+                rows = np.concatenate((np.hstack((words.context[own], words.target[own])), flat[at[len(own) :] - len(seen)]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(at), pa.array(weights[start : start + 50_000]), *(pa.array(c) for c in np.ascontiguousarray(rows.T))],
+                    ["place", "seen", *columns],
+                )
+
+    replicas = training.select("text").mapInArrow(replica, f"place long, seen long, {', '.join(f'{c} float' for c in columns)}")
+    mean = replicas.groupBy("place").agg(*[(F.sum(F.col(c) * F.col("seen")) / F.sum("seen")).cast("float").alias(c) for c in columns]).toArrow()
+    words = WordVectors(vocabulary)
+    model = LogBilinear(classes=vocabulary.classes, words=words)
+    if mean.num_rows:
+        places, n = mean["place"].to_numpy(), len(vocabulary.unit_classes)
+        flat = np.zeros((-(-len(model.flat) // len(columns)), len(columns)), np.float32)
+        for i, c in enumerate(columns):
+            values, table = mean[c].to_numpy(), (words.context, words.target)[i // DIMENSIONS]
+            table[places[places < n], i % DIMENSIONS] = values[places < n]
+            flat[places[places >= n] - n, i] = values[places >= n]
+        model.flat[:] = flat.reshape(-1)[: len(model.flat)]
+    return model
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -218,25 +336,27 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     counts = staged(count_words(training), "word-counts")
     vocabulary = build_vocabulary(counts, training.count())
     model = train_model(training, vocabulary)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model.flat))
-    room = np.log10(vocabulary.class_tokens + SMOOTHING * (vocabulary.class_words + 1))
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model.flat, model.words.context, model.words.target))
 
     def score(texts: pa.Array) -> pa.Array:
-        known, flat = shared.value
-        own = LogBilinear(flat)
+        known, flat, context, target = shared.value
+        own = LogBilinear(flat, classes=known.classes, words=WordVectors(known, context, target))
+        learned = len(known.words)
+        counts_of = np.where(np.arange(len(known.unit_tokens)) <= learned, known.unit_tokens, 0)
+        room = np.log10(known.unit_tokens[learned + 1 :] + SMOOTHING * (known.rare_words + 1))
         out = []
         for stream, places, ends, coded in _streams(texts, known):
-            distinct = coded.dictionary.to_pylist()
-            n = np.array([known.words.get(w, 0) for w in distinct], dtype=np.int64)
             codes = coded.indices.to_numpy()
-            logs = own.log_probabilities(np.concatenate((np.zeros(CONTEXT, np.int16), stream))) / np.log(10)
+            logs = own.log_probabilities(np.concatenate((np.zeros(CONTEXT, np.int32), stream))) / np.log(10)
             starts = np.concatenate(([0], ends[:-1] + 1)) + CONTEXT
             by_text = np.searchsorted(places, np.append(starts, len(stream)))
-            classes = stream[places]
-            count_logs = np.where(n > 0, np.log10(n + SMOOTHING), 0.0)[codes] if len(codes) else np.zeros(0)
-            inside = np.where(classes > FREQUENT, count_logs - room[classes], 0.0)
-            rare = codes[n[codes] == 0] if len(codes) else codes
-            rare_bounds = np.concatenate(([0], np.cumsum(n[codes] == 0)))[by_text] if len(codes) else by_text
+            units = stream[places]
+            is_rare = units > learned
+            count_logs = np.where(is_rare, 0.0, np.log10(counts_of[units] + SMOOTHING))
+            inside = np.zeros(len(units))
+            inside[is_rare] = -room[units[is_rare] - learned - 1]
+            rare = codes[is_rare]
+            rare_bounds = np.concatenate(([0], np.cumsum(is_rare)))[by_text]
             out.append(pa.StructArray.from_arrays(
                 [
                     pa.array(np.diff(by_text)),

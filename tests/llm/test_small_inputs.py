@@ -219,3 +219,20 @@ def test_models_on_small_and_empty_tables(spark, docs, empty):
     stream = np.zeros(language_model.CONTEXT + 1, np.int16)
     every = [model.log_probabilities(np.append(stream[:-1], np.int16(k)))[0] for k in range(language_model.CLASSES)]
     assert abs(np.exp(every).sum() - 1) < 1e-4
+
+
+def test_rarer_words_are_predicted_from_their_context(spark):
+    """Two topics use different words of one ending, and words enough are more frequent than any of them."""
+    rng = random.Random(4)
+    topics = [[f"{a}{b}{k}ting" for a in "bcdfg" for b in "aeiou"] for k in "xy"]
+    common = [f"common{i}" for i in range(150)]
+    texts = [" ".join(rng.choices(topics[i % 2], k=40)) for i in range(4_000)]
+    texts += [" ".join(rng.choices(common, k=1_000)) for _ in range(600)]
+    rng.shuffle(texts)
+    training = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    one_topic = [rng.choices(t, k=40) for t in topics]
+    mixed = [w for pair in zip(*one_topic) for w in pair]
+    rows = [(0, " ".join(one_topic[0] + one_topic[1])), (1, " ".join(mixed))]
+    found = {r.doc_id: r for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), training).collect()}
+    assert abs(found[0].base_score - found[1].base_score) < 1e-6
+    assert found[0].score > found[1].score + 5
