@@ -132,7 +132,7 @@ def _replaced(text: Column, key: str) -> Column:
     unchanged = F.struct(text.alias("text"), F.lit(0).cast("long").alias("n_replaced"))
     entities = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
     may_hold = text.rlike("[0-9@]")
-    for word in (*(f"{t} " for t in TITLES), *(f"{t}. " for t in TITLES[:3]), "=", ":"):
+    for word in (*(f"{t} " for t in TITLES), *(f"{t}. " for t in TITLES), "=", ":"):
         may_hold = may_hold | text.contains(word)
     return F.when(may_hold, F.transform(F.array(entities), rebuild)[0]).otherwise(unchanged)
 

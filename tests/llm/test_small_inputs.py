@@ -236,3 +236,10 @@ def test_rarer_words_are_predicted_from_their_context(spark):
     found = {r.doc_id: r for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), training).collect()}
     assert abs(found[0].base_score - found[1].base_score) < 1e-6
     assert found[0].score > found[1].score + 5
+
+
+def test_names_behind_every_title_are_replaced(spark):
+    # Made-up names, in texts without a digit or sign that would have them searched anyway.
+    rows = [(i, f"ayer {t}{dot} Garcilasova vino") for i, (t, dot) in enumerate((t, d) for t in private_data.TITLES for d in ("", "."))]
+    new = private_data.replace_private_data(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()
+    assert len(new) == len(rows) and not [r.text for r in new if "Garcilasova" in r.text]
