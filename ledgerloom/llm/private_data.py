@@ -18,12 +18,14 @@ TITLES = (
     "Señor", "Señora", "Sr", "Sra", "Господин", "Госпожа",
 )
 NAME = r"\p{Lu}\p{Ll}+(?:[-’']\p{Lu}\p{Ll}+)?"
+#: What comes before a secret, up to its opening quote.
+LABEL = r"(?i:token|secret|password|passwd|api_key|apikey)[\"']?\s{0,3}[=:]\s{0,3}"
 #: What is detected, most specific first. No pattern has a capturing group, and each starts with
 #: a cheap test that most places of a text fail.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w%+-][\w.%+-]*+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
-    "secret": r"(?<=[=:\s\"'])(?=[A-Za-z0-9_/+-]{16})"
-    r"(?<=(?i:token|secret|password|passwd|api_key|apikey)\s{0,3}[=:]\s{0,3}[\"']?)[A-Za-z0-9_/+-]+",
+    "secret": rf"(?=[tspaTSPA]){LABEL}"
+    r"(?:\"[^\"\n]{4,200}\"|'[^'\n]{4,200}'|[\"']?[^\s\"']\S{2,}[^\s\"'.,;:!?)])",
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
@@ -41,6 +43,8 @@ ALPHABETS = (
     "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
 )
 HEX_ALPHABETS = ("0123456789", "abcdef", "ABCDEF")
+#: In a secret, signs are as telling as letters.
+SECRET_ALPHABETS = (*ALPHABETS, "!#$%&*+-/=?@^_~.,;:()[]{}<>|`\\")
 ROUNDS = 6
 
 
@@ -97,10 +101,11 @@ def _surrogate(entity: Column, key: str) -> Column:
         return F.concat(head, _permuted(middle, key, alphabets), tail)
 
     return (
-        F.when(entity.contains("@"), around("^$", r"\.[A-Za-z]+$"))
+        F.when(entity.rlike(rf"^{LABEL}[\"']?[0-9a-fA-F]{{16,}}[\"']?$"), around(rf"^{LABEL}[\"']?", r"[\"']?$", HEX_ALPHABETS))
+        .when(entity.rlike(f"^{LABEL}"), around(rf"^{LABEL}[\"']?", r"[\"']?$", SECRET_ALPHABETS))
+        .when(entity.contains("@"), around("^$", r"\.[A-Za-z]+$"))
         .when(entity.rlike(f"^(?:{PATTERNS['ip']})$"), _permuted_address(entity, key))
-        .when(entity.rlike(r"^[0-9a-fA-F]{16,}$"), around("^$", "^$", HEX_ALPHABETS))
-        .when(entity.rlike(r"^\p{L}{2}[\p{L} ’'-]+$") & ~entity.rlike(r"^[A-Za-z0-9_/+-]{16,}$"), around("^$", r"\p{L}{2}$"))
+        .when(entity.rlike(r"^\p{L}{2}[\p{L} ’'-]+$"), around("^$", r"\p{L}{2}$"))
         .otherwise(around(r"^(?:\+\d{1,3}(?=[ .-])|[A-Z]{2}(?=\d{2}))?", "^$"))
     )
 

@@ -243,3 +243,14 @@ def test_names_behind_every_title_are_replaced(spark):
     rows = [(i, f"ayer {t}{dot} Garcilasova vino") for i, (t, dot) in enumerate((t, d) for t in private_data.TITLES for d in ("", "."))]
     new = private_data.replace_private_data(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()
     assert len(new) == len(rows) and not [r.text for r in new if "Garcilasova" in r.text]
+
+
+def test_short_secrets_and_signs_are_replaced(spark):
+    # Made-up passwords.
+    secrets = ["Winter2024", "ab!cd?ef", "Summer", "!#$%&*+-", "p@ss.w0rd", "0123456789abcdef"]
+    forms = ["password: {}", "the passwd={} here", 'API_KEY = "{}".', "{{'secret': '{}'}}"]
+    rows = [(s, f.format(s)) for s in secrets for f in forms] + [("two words", 'password: "two words"')]
+    new = private_data.replace_private_data(spark.createDataFrame(rows, "secret string, text string"), "k").collect()
+    assert not [r for r in new if r.secret in r.text]
+    assert [len(r.text) for r in new] == [len(t) for _, t in rows]
+    assert new[1].text.startswith("the passwd=") and new[1].text.endswith(" here")
