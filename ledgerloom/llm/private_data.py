@@ -34,6 +34,8 @@ PATTERNS = {
     "name": rf"(?=\p{{Lu}})(?<=\b(?:{'|'.join(TITLES)})\.?[ ]){NAME}(?: {NAME})?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: International dialling codes, whose length their first digits tell.
+COUNTRY_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 #: A character is shifted within the first alphabet that has it.
 ALPHABETS = (
     "0123456789",
@@ -46,6 +48,8 @@ HEX_ALPHABETS = ("0123456789", "abcdef", "ABCDEF")
 #: In a secret, signs are as telling as letters.
 SECRET_ALPHABETS = (*ALPHABETS, "!#$%&*+-/=?@^_~.,;:()[]{}<>|`\\")
 ROUNDS = 6
+#: So many keys are tried for a surrogate that is no other entity of its text.
+KEYS = 5
 
 
 def _shifted(part: Column, by: Column, key: Column, alphabets: tuple[str, ...]) -> Column:
@@ -67,46 +71,82 @@ def _shifted(part: Column, by: Column, key: Column, alphabets: tuple[str, ...])
     return F.transform(F.array(stream), shift)[0]
 
 
-def _permuted(entity: Column, key: str, alphabets: tuple[str, ...] = ALPHABETS) -> Column:
+def _permuted(entity: Column, key: Column, alphabets: tuple[str, ...] = ALPHABETS) -> Column:
     """A keyed permutation of all texts with the same shape."""
     chars = F.split(entity, "")
     half = F.floor(F.size(chars) / 2).cast("int")
     start = F.struct(F.slice(chars, F.lit(1), half).alias("a"), F.slice(chars, half + 1, F.size(chars)).alias("b"))
 
     def turn(halves: Column, n: Column) -> Column:
-        secret = F.concat(F.lit(f"{key}|"), n.cast("string"), F.lit("|"))
+        secret = F.concat(key, F.lit("|"), n.cast("string"), F.lit("|"))
         return F.struct(halves["b"].alias("a"), _shifted(halves["a"], halves["b"], secret, alphabets).alias("b"))
 
     turns = F.sequence(F.lit(1), F.lit(ROUNDS))
     return F.aggregate(turns, start, turn, lambda h: F.concat(F.array_join(h["a"], ""), F.array_join(h["b"], "")))
 
 
-def _permuted_address(entity: Column, key: str) -> Column:
+def _permuted_address(entity: Column, key: Column) -> Column:
     """The same for an IPv4 address, whose four numbers stay between 0 and 255."""
     numbers = F.transform(F.split(entity, r"\."), lambda x: x.cast("int"))
 
     def turn(four: Column, n: Column) -> Column:
-        drawn = F.sha2(F.concat_ws("|", F.lit(key), n.cast("string"), four[1].cast("string"), four[2].cast("string"), four[3].cast("string")), 256)
+        drawn = F.sha2(F.concat_ws("|", key, n.cast("string"), four[1].cast("string"), four[2].cast("string"), four[3].cast("string")), 256)
         step = F.conv(F.substr(drawn, F.lit(1), F.lit(6)), 16, 10).cast("int")
         return F.array(four[1], four[2], four[3], F.pmod(four[0] + step, F.lit(256)))
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(2 * ROUNDS)), numbers, turn, lambda f: F.array_join(f.cast("array<string>"), "."))
 
 
-def _surrogate(entity: Column, key: str) -> Column:
-    """The surrogate by kind. A mail's last label, a phone's country code and a name's last two letters stay."""
-    def around(before: str, kept_end: str, alphabets: tuple[str, ...] = ALPHABETS) -> Column:
+def _refilled(entity: Column, key: Column) -> Column:
+    """The letters and digits of ``entity`` permuted as if nothing stood between them, in its own format."""
+    other = "[^0-9A-Za-z]"
+
+    def fill(new: Column) -> Column:
+        def one(c: Column, i: Column) -> Column:
+            at = F.length(F.regexp_replace(F.substr(entity, F.lit(1), i + 1), other, ""))
+            return F.when(c.rlike(other), c).otherwise(F.substr(new, at, F.lit(1)))
+
+        return F.array_join(F.transform(F.split(entity, ""), one), "")
+
+    return F.transform(F.array(_permuted(F.regexp_replace(entity, other, ""), key)), fill)[0]
+
+
+def _in_any_case(entity: Column, key: Column) -> Column:
+    """``entity`` permuted in lower case, with its capitals put back."""
+    def fill(new: Column) -> Column:
+        own = F.zip_with(F.split(entity, ""), F.split(new, ""), lambda c, x: F.when(c.rlike("[A-Z]"), F.upper(x)).otherwise(x))
+        return F.array_join(own, "")
+
+    return F.transform(F.array(_permuted(F.lower(entity), key)), fill)[0]
+
+
+def _name_part(part: Column, key: Column) -> Column:
+    """A surrogate for one part of a name; the last two letters stay if three or more others are replaced."""
+    kept = F.when(F.length(part) >= 5, 2).otherwise(0)
+    return F.concat(_permuted(F.substr(part, F.lit(1), F.length(part) - kept), key), F.substr(part, F.length(part) - kept + 1, kept))
+
+
+def _surrogate(entity: Column, key: Column) -> Column:
+    """The surrogate by kind. A mail's last label, a phone's country code and the end of each part of a name stay.
+
+    How an entity is written makes no difference: separators in numbers, capitals in mail addresses and
+    other parts of a name are left out of account.
+    """
+    def around(before: str, kept_end: str, alphabets: tuple[str, ...] = ALPHABETS, permuted=None) -> Column:
         head, tail = F.regexp_extract(entity, before, 0), F.regexp_extract(entity, kept_end, 0)
         middle = F.substr(entity, F.length(head) + 1, F.length(entity) - F.length(head) - F.length(tail))
-        return F.concat(head, _permuted(middle, key, alphabets), tail)
+        return F.concat(head, permuted(middle, key) if permuted else _permuted(middle, key, alphabets), tail)
 
     return (
         F.when(entity.rlike(rf"^{LABEL}[\"']?[0-9a-fA-F]{{16,}}[\"']?$"), around(rf"^{LABEL}[\"']?", r"[\"']?$", HEX_ALPHABETS))
         .when(entity.rlike(f"^{LABEL}"), around(rf"^{LABEL}[\"']?", r"[\"']?$", SECRET_ALPHABETS))
-        .when(entity.contains("@"), around("^$", r"\.[A-Za-z]+$"))
+        .when(entity.contains("@"), around("^$", r"\.[A-Za-z]+$", permuted=_in_any_case))
         .when(entity.rlike(f"^(?:{PATTERNS['ip']})$"), _permuted_address(entity, key))
-        .when(entity.rlike(r"^\p{L}{2}[\p{L} ’'-]+$"), around("^$", r"\p{L}{2}$"))
-        .otherwise(around(r"^(?:\+\d{1,3}(?=[ .-])|[A-Z]{2}(?=\d{2}))?", "^$"))
+        .when(
+            entity.rlike(r"^\p{L}[\p{L} ’'-]+$"),
+            F.array_join(F.transform(F.split(entity, " "), lambda part: _name_part(part, key)), " "),
+        )
+        .otherwise(around(rf"^(?:{COUNTRY_CODE}|[A-Z]{{2}}(?=\d{{2}}))?", "^$", permuted=_refilled))
     )
 
 
@@ -115,8 +155,8 @@ def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
 
     Mail addresses, secrets behind their label, IBANs, IPv4 addresses, card and phone numbers and names
     behind a title are replaced. The same entity gets the same surrogate everywhere, different ones
-    of a kind get different ones, and without ``key`` none can be traced back. If a surrogate equals another entity of
-    the same text, that text is done again under a second key. Null and empty texts stay as they are.
+    of a kind get different ones, and without ``key`` none can be traced back. If a surrogate equals an entity of
+    the same text, this one is made again under further keys until it does not. Null and empty texts stay as they are.
     """
     found = _replaced(F.col("text"), key)["text"]
     return docs.select(*[found.alias(c) if c == "text" else docs[c] for c in docs.columns])
@@ -125,13 +165,14 @@ def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
 def _replaced(text: Column, key: str) -> Column:
     """A struct of the new text and the number of replaced places."""
     def rebuild(entities: Column) -> Column:
-        def with_key(k: str) -> Column:
-            return F.transform(entities, lambda e: _surrogate(e, k))
+        def checked(e: Column) -> Column:
+            def next_key(found: Column, n: Column) -> Column:
+                own = F.concat(F.lit(key), F.when(n > 1, F.concat(F.lit("/"), n.cast("string"))).otherwise(""))
+                return F.when(found.isNull() | F.array_contains(entities, found), _surrogate(e, own)).otherwise(found)
+
+            return F.aggregate(F.sequence(F.lit(1), F.lit(KEYS)), F.lit(None).cast("string"), next_key)
 
-        checked = F.transform(
-            F.array(with_key(key)), lambda s: F.when(F.arrays_overlap(s, entities), with_key(f"{key}/2")).otherwise(s)
-        )[0]
-        joined = F.zip_with(F.split(text, ANY, -1), checked, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+        joined = F.zip_with(F.split(text, ANY, -1), F.transform(entities, checked), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
         return F.struct(F.array_join(joined, "").alias("text"), F.size(entities).cast("long").alias("n_replaced"))
 
     unchanged = F.struct(text.alias("text"), F.lit(0).cast("long").alias("n_replaced"))

@@ -254,3 +254,17 @@ def test_short_secrets_and_signs_are_replaced(spark):
     assert not [r for r in new if r.secret in r.text]
     assert [len(r.text) for r in new] == [len(t) for _, t in rows]
     assert new[1].text.startswith("the passwd=") and new[1].text.endswith(" here")
+
+
+def test_one_entity_has_one_surrogate_however_written(spark):
+    # Made-up personal data.
+    texts = [
+        "4111 1111 1111 1111|4111111111111111|4111-1111-1111-1111", "+1 499 555 6503|+14995556503|+1 (499) 555-6503",
+        "A.Lee@x.com|a.lee@x.com|a.lee@X.com", "DE44 5001 0517 5407 3249 31|DE44500105175407324931",
+    ]
+    rows = spark.createDataFrame([(t,) for t in [*texts, "Mr John Smith|Mr Smith|Mrs Smith"]], "text string")
+    *new, names = [r.text for r in private_data.replace_private_data(rows, "k").collect()]
+    for old, text in zip(texts, new):
+        assert len({re.sub(r"[ ()-]", "", part).lower() for part in text.split("|")}) == 1
+        assert re.sub(r"\w", "x", text) == re.sub(r"\w", "x", old) and not set(text.split("|")) & set(old.split("|"))
+    assert len({part.split()[-1] for part in names.split("|")}) == 1 and "Smith" not in names and "John" not in names
