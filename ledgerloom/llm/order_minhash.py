@@ -2,8 +2,9 @@
 
 A text's word k-mers are numbered by occurrence, so that a repeated one counts as often
 as it comes, and hashed once. The hashes fall into equal ranges; from each range the
-smallest are kept, put back into the order of the text and hashed together. Two fingerprints
-agree in a range if the same k-mers follow each other in the same order, which edits and moves break up.
+smallest are kept, put back into the order of the text and hashed together. For a range that holds
+too few to have an order, as most do in short texts, they are chosen from all k-mers of the text under a hash
+of the range's own. Two fingerprints agree in a range if the same k-mers follow each other in the same order, which edits and moves break up.
 """
 
 from __future__ import annotations
@@ -55,8 +56,7 @@ def add_order_minhash(df: DataFrame, text: str = "text", output: str = "fingerpr
     """``df`` with a fingerprint of the whole text in ``output``, in place of any such column.
 
     A k-mer is ``kmer_words`` words in a row, fewer at the end of the text. ``kept`` k-mers make up each of the
-    64 parts, 8 hex digits long; a part that no k-mer falls into is ``--------``, so a null text
-    or one without words has only those. Equal texts have equal fingerprints.
+    64 parts, 8 hex digits long. A null text or one without words has only parts that are ``--------``. Equal texts have equal fingerprints.
     """
     words = F.split(F.trim(F.coalesce(F.col(text), F.lit("")), F.lit(SPACE)), f"[{SPACE}]+")
     words = F.when(F.get(words, F.lit(0)) != "", words).otherwise(F.array().cast("array<string>"))
@@ -80,20 +80,30 @@ def add_order_minhash(df: DataFrame, text: str = "text", output: str = "fingerpr
     step = step.withColumn("__kept", smallest)
 
     places = F.when(F.size("__kept") > 0, F.sequence(F.lit(0), F.size("__kept") - 1)).otherwise(F.array().cast("array<int>"))
-    firsts = F.filter(places, lambda i: (i == 0) | (_in_range(F.get("__kept", i)) != _in_range(F.get("__kept", i - 1))))
 
-    def part(first: Column) -> Column:
-        near = F.array(*[F.get("__kept", first + n) for n in range(kept)])
-        own = F.filter(near, lambda x: _in_range(x) == _in_range(F.get("__kept", first)))
+    def starts_full_range(i: Column) -> Column:
+        own = _in_range(F.get("__kept", i))
+        return ((i == 0) | (own != _in_range(F.get("__kept", i - 1)))) & (own == _in_range(F.get("__kept", i + kept - 1)))
+
+    firsts = F.filter(places, starts_full_range)
+
+    def in_order(own: Column) -> Column:
         ordered = F.array_sort(F.transform(own, lambda x: F.struct(_place(x).alias("place"), _hash_part(x).alias("kmer"))))
-        digest = F.hex(F.xxhash64(ordered["kmer"]))
-        return F.struct(_in_range(F.get("__kept", first)).alias("range"), F.right(F.lpad(F.lower(digest), 16, "0"), F.lit(DIGITS)).alias("digest"))
+        return F.right(F.lpad(F.lower(F.hex(F.xxhash64(ordered["kmer"]))), 16, "0"), F.lit(DIGITS))
+
+    def part(first: Column) -> Column:
+        own = F.array(*[F.get("__kept", first + n) for n in range(kept)])
+        return F.struct(_in_range(F.get("__kept", first)).alias("range"), in_order(own).alias("digest"))
+
+    def from_all(r: Column) -> Column:
+        hashed = F.transform("__numbered", lambda x: _packed(F.xxhash64(_hash_part(x), r), _place(x)))
+        return F.when(F.size("__numbered") > 0, in_order(F.slice(F.sort_array(hashed), 1, kept))).otherwise(EMPTY)
 
     every = F.sequence(F.lit(0), F.lit(RANGES - 1))
 
     def joined(parts: Column) -> Column:
         own = F.map_from_entries(parts)
-        digests = F.transform(F.array(own), lambda m: F.transform(every, lambda r: F.coalesce(F.try_element_at(m, r.cast("long")), F.lit(EMPTY))))
+        digests = F.transform(F.array(own), lambda m: F.transform(every, lambda r: F.coalesce(F.try_element_at(m, r.cast("long")), from_all(r))))
         return F.array_join(digests[0], "")
 
     # Lambda variables hold what would otherwise be worked out again for every range.

@@ -268,3 +268,14 @@ def test_one_entity_has_one_surrogate_however_written(spark):
         assert len({re.sub(r"[ ()-]", "", part).lower() for part in text.split("|")}) == 1
         assert re.sub(r"\w", "x", text) == re.sub(r"\w", "x", old) and not set(text.split("|")) & set(old.split("|"))
     assert len({part.split()[-1] for part in names.split("|")}) == 1 and "Smith" not in names and "John" not in names
+
+
+def test_fingerprints_of_short_texts_feel_their_order(spark):
+    rows = []
+    for i in range(60):
+        words = _passage(300 + i, 20 + i * 80 // 59).split()
+        half = len(words) // 2
+        rows.append((i, " ".join(words), " ".join(words[half:] + words[:half])))
+    frame = order_minhash.add_order_minhash(spark.createDataFrame(rows, "id long, a string, b string"), "a", "fa")
+    near = order_minhash.add_order_minhash(frame, "b", "fb").select(order_minhash.likeness("fa", "fb").alias("x")).toPandas()["x"]
+    assert 0.2 < near.mean() < 0.55
