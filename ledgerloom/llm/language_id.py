@@ -23,18 +23,25 @@ BUCKETS = 1 << 16
 UNKNOWN = "und"
 #: N-grams take about 50 times the bytes of their text while it is read.
 SLICE_BYTES = 3_000_000
+#: The mean IDF of a text of n n-grams may exceed its language's limit by this over the root of n.
+SHORT_TEXT = 10.0
 #: Odd 32-bit constants that mix one, two and three neighbouring characters into a bucket.
 MIX = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` holds a row per bucket, IDF included, and a column per language."""
+    """``weights`` holds a row per bucket, IDF included, and a column per language.
+
+    ``rarest`` is the greatest mean IDF that the n-grams of a long text in each language may have.
+    """
 
     languages: list[str]
     weights: np.ndarray
     bias: np.ndarray
     temperature: float
+    idf: np.ndarray
+    rarest: np.ndarray
 
 
 def _letter_table() -> np.ndarray:
@@ -79,17 +86,20 @@ def ngram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def predict_language(text: Column | str, model: LanguageModel, spark) -> Column:
-    """A struct of ``lang_pred`` and ``score``, the calibrated probability, for a text column.
+    """A struct of ``lang_pred``, ``score``, the calibrated probability, and ``familiar`` for a text column.
+
+    The probability only weighs the learned languages against each other. A text is ``familiar`` if its n-grams
+    are about as common as those of the predicted language's own texts, which other languages' are not.
 
     Whole texts are read. A text that is null or has no letter is ``und`` with score 0, as is
     every text if the model has learned no language.
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, familiar boolean")
     def predict(texts: pa.Array) -> pa.Array:
         own = shared.value
-        names, scores = [], []
+        names, scores, familiar = [], [], []
         for part in slices(texts, SLICE_BYTES):
             buckets, bounds, letters = ngram_buckets(part)
             if own.languages:
@@ -98,11 +108,18 @@ def predict_language(text: Column | str, model: LanguageModel, spark) -> Column:
                 best = p.argmax(axis=1)
                 names += [own.languages[k] if n else UNKNOWN for k, n in zip(best, letters)]
                 scores.append(np.where(letters > 0, p[np.arange(len(p)), best], 0.0))
+                n = np.diff(bounds)
+                rarity = np.add.reduceat(own.idf[buckets], bounds[:-1]) / n
+                familiar.append((letters > 0) & (rarity <= own.rarest[best] + SHORT_TEXT / np.sqrt(n)))
             else:
                 names += [UNKNOWN] * len(part)
                 scores.append(np.zeros(len(part)))
+                familiar.append(np.zeros(len(part), dtype=bool))
         score = np.concatenate(scores) if scores else np.zeros(0)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score)], ["lang_pred", "score"])
+        known = np.concatenate(familiar) if familiar else np.zeros(0, dtype=bool)
+        return pa.StructArray.from_arrays(
+            [pa.array(names, pa.string()), pa.array(score), pa.array(known)], ["lang_pred", "score", "familiar"]
+        )
 
     return predict(text)
 
@@ -119,7 +136,7 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 1500, epoch
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 1.0)
+        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 1.0, np.zeros(BUCKETS), np.zeros(0))
     frequency = np.zeros(BUCKETS)
     found = labelled.select("text").mapInArrow(_document_frequencies, "bucket int, n long")
     for r in found.groupBy("bucket").agg(F.sum("n").alias("n")).collect():
@@ -140,7 +157,17 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 1500, epoch
     weights, bias = _follow_the_leader(learning, len(languages), epochs)
     logits = np.array([x @ weights[b] + bias for _, b, x in apart])
     temperature = _temperature(logits, np.array([k for k, _, _ in apart]))
-    return LanguageModel(languages, weights * idf[:, None], bias, temperature)
+    rarest = _rarity_limits(np.array([x.sum() for _, _, x in rows]), np.array([k for k, _, _ in rows]), len(languages))
+    return LanguageModel(languages, weights * idf[:, None], bias, temperature, idf, rarest)
+
+
+def _rarity_limits(rarity: np.ndarray, truth: np.ndarray, n_languages: int) -> np.ndarray:
+    """For each language, twice as far above the median as all but one in a hundred of its texts are."""
+    limits = np.full(n_languages, np.inf)
+    for k in np.unique(truth):
+        middle, high = np.quantile(rarity[truth == k], [0.5, 0.99])
+        limits[k] = 2 * high - middle
+    return limits
 
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,10 +247,10 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 def keep_known_languages(docs: DataFrame, model: LanguageModel, least_score: float = 0.25) -> DataFrame:
     """The documents whose language is recognised with a probability of at least ``least_score``.
 
-    All columns are returned as they came; null texts and texts without letters go.
+    Texts whose n-grams are unfamiliar go as well, such as those in a language that was not learned. All columns are returned as they came; null texts and texts without letters go.
     """
     found = predict_language("text", model, docs.sparkSession)
-    return docs.where((found["lang_pred"] != UNKNOWN) & (found["score"] >= least_score))
+    return docs.where((found["lang_pred"] != UNKNOWN) & found["familiar"] & (found["score"] >= least_score))
 
 
 def document_languages(spark, root: str) -> DataFrame:

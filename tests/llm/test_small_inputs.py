@@ -279,3 +279,17 @@ def test_fingerprints_of_short_texts_feel_their_order(spark):
     frame = order_minhash.add_order_minhash(spark.createDataFrame(rows, "id long, a string, b string"), "a", "fa")
     near = order_minhash.add_order_minhash(frame, "b", "fb").select(order_minhash.likeness("fa", "fb").alias("x")).toPandas()["x"]
     assert 0.2 < near.mean() < 0.55
+
+
+def test_unlearned_languages_and_junk_are_not_kept(spark):
+    # Made-up languages, each with syllables of its own.
+    rng = random.Random(6)
+    sounds = {
+        "aa": ["tion", "the", "er", "and"], "bb": ["eau", "é", "oux", "que"], "cc": ["sch", "ung", "ber", "zu"],
+        "dd": ["ción", "os", "ll", "ga"], "unlearned": ["wyk", "prz", "jmo", "vy"], "junk": list("qwxzkjvbgpfhdmy"),
+    }
+    rows = [(i, " ".join("".join(rng.choices(sounds[k], k=3)) for _ in range(40)), k) for i in range(100) for k in sounds]
+    every = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit_language_model(every.where("length(lang) = 2 AND doc_id % 5 > 0"))
+    kept = Counter(r.lang for r in language_id.keep_known_languages(every.where("doc_id % 5 = 0"), model).collect())
+    assert kept == {"aa": 20, "bb": 20, "cc": 20, "dd": 20}
