@@ -133,7 +133,8 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 1500, epoch
     An empty table gives a model without languages.
     """
     labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    totals = labelled.groupBy("lang").agg(F.count("*").alias("n"), F.count_distinct(F.xxhash64("text")).alias("texts")).collect()
+    counts, texts = ({r["lang"]: r[c] for r in totals} for c in ("n", "texts"))
     languages = sorted(counts)
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 1.0, np.zeros(BUCKETS), np.zeros(0))
@@ -144,7 +145,7 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 1500, epoch
     idf = np.log((1 + sum(counts.values())) / (1 + frequency)) + 1
 
     spread = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, rows_per_language / n))])
+    share = F.create_map(*[F.lit(x) for k, n in texts.items() for x in (k, min(1.0, rows_per_language / n))])
     sample = labelled.where(spread < share[F.col("lang")]).distinct()
     vector = F.arrow_udf(_ngram_vectors, "bucket array<int>, tf array<float>, digest long")
     vectors = sample.select("lang", vector("text").alias("v")).select("lang", "v.*").toPandas()

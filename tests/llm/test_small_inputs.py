@@ -293,3 +293,13 @@ def test_unlearned_languages_and_junk_are_not_kept(spark):
     model = language_id.fit_language_model(every.where("length(lang) = 2 AND doc_id % 5 > 0"))
     kept = Counter(r.lang for r in language_id.keep_known_languages(every.where("doc_id % 5 = 0"), model).collect())
     assert kept == {"aa": 20, "bb": 20, "cc": 20, "dd": 20}
+
+
+def test_languages_are_learned_from_tables_full_of_copies(spark):
+    rng = random.Random(7)
+    sounds = {"aa": ["tion", "the", "er", "and"], "bb": ["eau", "é", "oux", "que"]}
+    rows = [(" ".join("".join(rng.choices(sounds[k], k=2)) for _ in range(30)), k) for _ in range(40) for k in sounds]
+    texts = spark.createDataFrame(rows, "text string, lang string")
+    model = language_id.fit_language_model(texts.crossJoin(spark.range(500)), rows_per_language=40)
+    found = texts.select("lang", language_id.predict_language("text", model, spark).alias("p"))
+    assert found.where("lang <> p.lang_pred OR p.score < 0.9").count() == 0
