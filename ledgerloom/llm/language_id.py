@@ -12,8 +12,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -148,12 +148,11 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 1500, epoch
     share = F.create_map(*[F.lit(x) for k, n in texts.items() for x in (k, min(1.0, rows_per_language / n))])
     sample = labelled.where(spread < share[F.col("lang")]).distinct()
     vector = F.arrow_udf(_ngram_vectors, "bucket array<int>, tf array<float>, digest long")
-    vectors = sample.select("lang", vector("text").alias("v")).select("lang", "v.*").toPandas()
-    rows = [
-        (languages.index(r.lang), np.asarray(r.bucket, np.int32), (np.asarray(r.tf) * idf[r.bucket]).astype(np.float32))
-        for r in vectors.sort_values(["digest"]).itertuples()
-    ]
-    del vectors
+    vectors = sample.select("lang", vector("text").alias("v")).select("lang", "v.*").toArrow().combine_chunks()
+    truth = pc.index_in(vectors["lang"], pa.array(languages)).to_numpy()
+    bounds, buckets, shares = _flat_lists(vectors)
+    values = (shares * idf[buckets]).astype(np.float32)
+    rows = [(int(truth[i]), buckets[bounds[i] : bounds[i + 1]], values[bounds[i] : bounds[i + 1]]) for i in np.argsort(vectors["digest"].to_numpy())]
     apart, learning = rows[::5], [r for i, r in enumerate(rows) if i % 5] or rows
     weights, bias = _follow_the_leader(learning, len(languages), epochs)
     logits = np.array([x @ weights[b] + bias for _, b, x in apart])
@@ -162,6 +161,15 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 1500, epoch
     return LanguageModel(languages, weights * idf[:, None], bias, temperature, idf, rarest)
 
 
+def _flat_lists(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each row's list begins and ends, all its buckets and all their shares, without an object for each."""
+    if not vectors.num_rows:
+        return np.zeros(1, np.int64), np.zeros(0, np.int32), np.zeros(0, np.float32)
+    buckets, shares = (vectors[c].chunk(0) for c in ("bucket", "tf"))
+    bounds = np.concatenate(([0], np.cumsum(pc.list_value_length(buckets).to_numpy())))
+    return bounds, buckets.flatten().to_numpy(), shares.flatten().to_numpy()
+
+
 def _rarity_limits(rarity: np.ndarray, truth: np.ndarray, n_languages: int) -> np.ndarray:
     """For each language, twice as far above the median as all but one in a hundred of its texts are."""
     limits = np.full(n_languages, np.inf)

@@ -3,9 +3,9 @@
 The model predicts each next word from the words before it. Its vocabulary holds every word that occurs
 often enough to learn from, so it grows with the training corpus. To keep normalisation affordable, a word's
 probability is that of its class times its own within the class, both from the context: the most frequent words
-are classes of their own, all others are classed by their ending. The words of a class too rare to learn
-from are predicted together and have their smoothed share of each other's counts, so the
-probabilities of all words add up to one.
+are classes of their own, all others are classed by their ending and then by frequency, so that common words
+are found in small classes. Words of one ending too rare to learn from are predicted together and have their
+smoothed share of each other's counts, so the probabilities of all words add up to one.
 
 Tasks train replicas of the model on the documents they hold and their parameters are
 averaged, so all training documents take part and nothing but parameters is gathered.
@@ -26,13 +26,17 @@ from zlib import crc32
 from ledgerloom.llm.staging import staged
 from ledgerloom.llm.words import is_held_out, slices, split_words
 
-#: Classes: 0 is the end of a text, then frequent words, then endings, at least so many.
-FREQUENT, ENDINGS = 127, 128
-CLASSES = 1 + FREQUENT + ENDINGS
+#: Classes: 0 is the end of a text, then come frequent words, then the classes of each group of endings.
+FREQUENT, GROUPS = 127, 64
+CLASSES = 1 + FREQUENT + 2 * GROUPS
+#: The most frequent words in a group of endings are a class of so many, the next ones one of twice as many, and so on.
+CLASS_WORDS = 128
 ENDING_LETTERS = 3
 CONTEXT = 5
 DIMENSIONS = 24
 SMOOTHING = 0.1
+#: Texts are taken in parts of about so many bytes.
+SLICE_BYTES = 4_000_000
 #: A word is learned from so many occurrences on, and from more in a large corpus.
 LEAST_COUNT = 5
 
@@ -55,7 +59,7 @@ class Vocabulary:
 
     @property
     def classes(self) -> int:
-        return 1 + FREQUENT + len(self.rare_words)
+        return 1 + max(FREQUENT, int(self.unit_classes.max()))
 
     def word_units(self, words: pa.Array) -> np.ndarray:
         endings = pc.utf8_slice_codeunits(words, -ENDING_LETTERS).dictionary_encode()
@@ -211,7 +215,10 @@ def _log_shares(logits: np.ndarray, bias: np.ndarray, chosen: np.ndarray) -> np.
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    out = np.clip(x, -30, 30)
+    np.exp(np.negative(out, out=out), out=out)
+    out += 1
+    return np.reciprocal(out, out=out)
 
 
 def _add_by_class(total: np.ndarray, classes: np.ndarray, rows: np.ndarray) -> None:
@@ -222,7 +229,7 @@ def _add_by_class(total: np.ndarray, classes: np.ndarray, rows: np.ndarray) -> N
 
 def _streams(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.DictionaryArray]]:
     """For parts of a batch: units with ends before and after each text, each text's places, coded words."""
-    for part in slices(texts):
+    for part in slices(texts, SLICE_BYTES):
         words, bounds = split_words(part, lower=True)
         coded = words.dictionary_encode()
         units = vocabulary.word_units(coded.dictionary)
@@ -239,7 +246,7 @@ def count_words(training: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(0)):
+            for part in slices(batch.column(0), SLICE_BYTES):
                 found = split_words(part, lower=True)[0].value_counts()
                 yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "n"])
 
@@ -256,20 +263,28 @@ def build_vocabulary(counts: DataFrame, ends: int) -> Vocabulary:
     least = max(LEAST_COUNT, int(total["n"] ** 0.5 / 500))
     top = counts.where(F.col("n") >= least).select("word", "n").toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     words, n = top["word"].combine_chunks(), top["n"].to_numpy()
-    endings = max(ENDINGS, int(len(words) ** 0.5))
+    endings = GROUPS * max(2, int(len(words) ** 0.5) // GROUPS)
     tokens, distinct = np.zeros(endings), np.zeros(endings)
     ending = F.crc32(F.right("word", F.lit(ENDING_LETTERS)).cast("binary")) % endings
     rare = counts.where(F.col("n") < least).groupBy(ending.alias("ending"))
     for r in rare.agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
         tokens[r["ending"]], distinct[r["ending"]] = r["n"], r["words"]
-    own = [crc32(e.encode()) % endings for e in pc.utf8_slice_codeunits(words[FREQUENT:], -ENDING_LETTERS).to_pylist()]
-    classes = np.concatenate((
-        np.arange(1 + min(FREQUENT, len(words))), 1 + FREQUENT + np.array(own, dtype=np.int64), 1 + FREQUENT + np.arange(endings)
-    ))
     unit_tokens = np.concatenate(([ends], n, tokens)).astype(np.float64)
+    own = [crc32(e.encode()) % endings for e in pc.utf8_slice_codeunits(words[FREQUENT:], -ENDING_LETTERS).to_pylist()]
+    common = np.arange(1 + min(FREQUENT, len(words)))
+    classes = np.concatenate((common, _classes_by_frequency(np.append(own, np.arange(endings)).astype(np.int64) % GROUPS, unit_tokens[len(common) :])))
     return Vocabulary(total["n"] + ends, total["words"] + (ends > 0), ends, words, unit_tokens, classes.astype(np.int32), distinct)
 
 
+def _classes_by_frequency(groups: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Class numbers after the frequent words': each group's units by frequency, in classes of doubling size."""
+    order = np.lexsort((-tokens, groups))
+    place = np.empty(len(groups), np.int64)
+    place[order] = np.arange(len(groups)) - np.searchsorted(groups[order], groups[order])
+    layer = np.log2(place // CLASS_WORDS + 1).astype(np.int64)
+    return 1 + FREQUENT + np.unique(groups * 64 + layer, return_inverse=True)[1]
+
+
 def train_model(training: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
     """The average of the replicas that tasks train on all of the ``text`` column, weighted by tokens.
 
@@ -338,9 +353,13 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     model = train_model(training, vocabulary)
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model.flat, model.words.context, model.words.target))
 
+    ready: list[tuple[Vocabulary, LogBilinear]] = []  # built once in each worker
+
     def score(texts: pa.Array) -> pa.Array:
-        known, flat, context, target = shared.value
-        own = LogBilinear(flat, classes=known.classes, words=WordVectors(known, context, target))
+        if not ready:
+            known, flat, context, target = shared.value
+            ready.append((known, LogBilinear(flat, classes=known.classes, words=WordVectors(known, context, target))))
+        known, own = ready[0]
         learned = len(known.words)
         counts_of = np.where(np.arange(len(known.unit_tokens)) <= learned, known.unit_tokens, 0)
         room = np.log10(known.unit_tokens[learned + 1 :] + SMOOTHING * (known.rare_words + 1))
