@@ -58,3 +58,17 @@ def run_log_job(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
     write_table(lg.unmatched_lines(lines), paths["unmatched"])
     write_report(lg.rollup_report_lines(lg.log_rollup(lg.parse_access_log(lines))), paths["report"])
     return paths
+
+
+def access_log_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Visits per client address and user, with their length, load and errors."""
+    return lg.client_visits(lg.log_fields(_lines(spark, root)))
+
+
+def response_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Typical and extreme response sizes per day and month.
+
+    One small summary per day is stored; months, or any longer period later, are read from those alone.
+    """
+    days = common.stored(lg.daily_sizes(lg.log_fields(_lines(spark, root))), common.output_dir(spark, "response-sizes", root))
+    return lg.size_quantiles(days, "day").unionByName(lg.size_quantiles(days, "month"))

@@ -26,7 +26,8 @@ parsed_log AS (
     CASE WHEN parsed THEN regexp_extract(value, '{LOG_PATTERN}', 3) END AS user_name,
     CASE WHEN parsed THEN regexp_extract(value, '{LOG_PATTERN}', 5) END AS request,
     CASE WHEN parsed THEN regexp_extract(value, '{LOG_PATTERN}', 6) END AS status,
-    CASE WHEN parsed THEN regexp_extract(value, '{LOG_PATTERN}', 7) END AS size
+    CASE WHEN parsed THEN regexp_extract(value, '{LOG_PATTERN}', 7) END AS size,
+    CASE WHEN parsed THEN regexp_extract(value, '{LOG_PATTERN}', 4) END AS stamp
   FROM log_matched
 ),
 log_rows AS (
@@ -61,3 +62,20 @@ FROM rollup
 WINDOW w AS (ORDER BY total_bytes DESC, n_requests DESC, ip ASC NULLS FIRST,
              user_name ASC NULLS FIRST, request ASC NULLS FIRST)
 ORDER BY rank LIMIT 20"""
+
+ACCESS_LOG_SESSIONS_SQL = f"""WITH {PARSED_CTE},
+timed AS (
+  SELECT ip, user_name, status, n_bytes, epoch(try_strptime(stamp, '%d/%b/%Y:%H:%M:%S %z')) AS sec
+  FROM log_rows WHERE parsed
+),
+gaps AS (
+  SELECT *, CASE WHEN sec - lag(sec) OVER client <= 1800 THEN 0 ELSE 1 END AS begins
+  FROM timed WHERE sec IS NOT NULL WINDOW client AS (PARTITION BY ip, user_name ORDER BY sec)
+),
+visits AS (
+  SELECT *, sum(begins) OVER (PARTITION BY ip, user_name ORDER BY sec ROWS UNBOUNDED PRECEDING) AS visit FROM gaps
+)
+SELECT ip, user_name, make_timestamp(CAST(min(sec) * 1000000 AS BIGINT)) AS started_at,
+  make_timestamp(CAST(max(sec) * 1000000 AS BIGINT)) AS ended_at, count(*) AS n_requests,
+  CAST(sum(n_bytes) AS BIGINT) AS total_bytes, count(*) FILTER (WHERE CAST(status AS INTEGER) >= 400) AS n_errors
+FROM visits GROUP BY ip, user_name, visit"""
