@@ -7,10 +7,11 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.operators.feeds import normalize_alipay, normalize_ledger, normalize_wechat
 from ledgerloom.sources import read_line_table, union_feeds, write_report, write_table
-from ledgerloom.sources.store import exists, glob_names, write_text_file
+from ledgerloom.sources.store import exists, glob_names, read_text_file, write_text_file
 
 FEED_TABLES = {"BOH": "ledger_lines", "ALI": "alipay_lines", "WX": "wechat_lines"}
 
@@ -72,11 +73,29 @@ def reported(df: DataFrame, job: str, root: str) -> DataFrame:
     return rows
 
 
-def open_run(spark: SparkSession, job: str, root: str) -> str:
-    """The folder of the job's unfinished run on this input, or of a new one if the last has finished."""
+def input_state(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes when a file under ``paths`` is added, removed, resized or written again."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    seen = files.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("hash")).first()
+    return f"{seen['n']} files, {seen['hash']}"
+
+
+def open_run(spark: SparkSession, job: str, root: str, *inputs: str) -> str:
+    """The folder of the job's unfinished run on this input, or of a new one if the last has finished.
+
+    With ``inputs``, files or folders that must not change while the job is under way, a run is only
+    continued if they are as they were when it began. Jobs that take in files as they arrive name none.
+    """
     base = output_dir(spark, job, root)
     last = max((int(p.rsplit("run=", 1)[1]) for p in glob_names(spark, f"{base}/run=*")), default=0)
-    return f"{base}/run={last if last and not exists(spark, f'{base}/run={last}/_finished') else last + 1}"
+    path, state = f"{base}/run={last}", input_state(spark, *inputs) if inputs else ""
+    if last and not exists(spark, f"{path}/_finished"):
+        if not inputs or (exists(spark, f"{path}/_input") and read_text_file(spark, f"{path}/_input") == state):
+            return path
+    path = f"{base}/run={last + 1}"
+    if inputs:
+        write_text_file(spark, f"{path}/_input", state)
+    return path
 
 
 def close_run(spark: SparkSession, path: str) -> None:
