@@ -76,3 +76,22 @@ SELECT d.source, d.delivery_date, coalesce(n_files, 0) AS n_files, coalesce(n_ro
 FROM days d
 LEFT JOIN counted c ON c.source = d.source AND c.delivery_date IS NOT DISTINCT FROM d.delivery_date
 LEFT JOIN missing m ON m.source = d.source AND m.delivery_date IS NOT DISTINCT FROM d.delivery_date"""
+
+OVERDUE_ORDER_ALERTS_SQL = f"""WITH {PAYMENTS_CTE},
+came AS (
+  SELECT {_KEY}, source = 'BOH' AS is_ledger, arrived_at
+  FROM payments_all p LEFT JOIN file_arrivals a USING (file_name)
+  WHERE reject_reason IS NULL AND channel IN ('A', 'W')
+),
+sides AS (
+  SELECT {_KEY}, is_ledger, min(arrived_at) AS first, count(*) > count(arrived_at) AS undated FROM came GROUP BY ALL
+),
+waits AS (
+  SELECT {_KEY}, arg_min(is_ledger, first) AS by_ledger, min(first) AS waiting_since FROM sides
+  GROUP BY ALL HAVING min(first) IS NOT NULL
+)
+SELECT {", ".join(f"s.{c}" for c in _KEY.split(", "))}, CASE WHEN by_ledger THEN 'provider' ELSE 'ledger' END AS missing_side,
+  waiting_since, waiting_since + INTERVAL 24 HOUR AS due_at, o.first AS arrived_at
+FROM waits s LEFT JOIN sides o ON {_SAME_ORDER} AND o.is_ledger <> s.by_ledger
+WHERE NOT coalesce(o.undated, false)
+  AND coalesce(o.first, (SELECT max(arrived_at) FROM file_arrivals)) > waiting_since + INTERVAL 24 HOUR"""
