@@ -1,25 +1,49 @@
 """Replace personal data in texts by surrogates of the same kind and format, inside Spark's own functions.
 
 A surrogate comes from a keyed permutation of all texts of the same shape: two halves
-take turns in shifting each other's characters within their alphabet. So equal
-entities get equal surrogates in the whole corpus and different ones get different
-ones, without a table of entities. Digits stay digits, vowels vowels, and letters keep
-their case and script.
+take turns in shifting each other's characters within their alphabet, every character then moves on by one, and
+the turns are taken back. So equal entities get equal surrogates in the whole corpus, different
+ones get different ones and none stays as it was, without a table of entities. Digits stay
+digits, vowels vowels, and letters keep their case and script. Common first names change places among themselves,
+by gender and script.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Titles before a name; they stay as they are, and with them the gender.
 TITLES = (
     "Mr", "Mrs", "Ms", "Miss", "Mister", "Herr", "Herrn", "Frau", "Monsieur", "Madame", "Mme", "Mlle",
-    "Señor", "Señora", "Sr", "Sra", "Господин", "Госпожа",
+    "Señor", "Señora", "Sr", "Sra", "Господин", "Госпожа", "Dr", "Doctor", "Doktor", "Docteur", "Prof", "Professor",
 )
+#: Common first names. They tell a name without a title, and stand in for each other.
+FIRST_NAMES = {
+    "women": (
+        "Alice", "Amanda", "Anna", "Barbara", "Camille", "Carmen", "Catherine", "Charlotte", "Christine", "Claudia", "Elena",
+        "Elizabeth", "Emily", "Emma", "Eva", "Françoise", "Isabel", "Jennifer", "Jessica", "Julia", "Karen", "Katharina", "Laura",
+        "Linda", "Lisa", "Lucia", "Maria", "María", "Marie", "Martina", "Mary", "Monika", "Nancy", "Olivia", "Patricia", "Petra", "Sabine",
+        "Sandra", "Sarah", "Sofia", "Sophie", "Susan", "Ursula",
+    ),
+    "men": (
+        "Alexander", "Andreas", "Antonio", "Carlos", "Charles", "Christopher", "Daniel", "David", "Diego", "François", "Frank",
+        "George", "Hans", "Henry", "Jacques", "James", "Javier", "John", "José", "Joseph", "Juan", "Jürgen", "Klaus", "Luis", "Manuel",
+        "Markus", "Martin", "Michael", "Miguel", "Nicolas", "Oliver", "Pablo", "Paul", "Pedro", "Peter", "Philippe", "Pierre", "Richard",
+        "Robert", "Stefan", "Thomas", "William", "Wolfgang",
+    ),
+    "women, Cyrillic": ("Анна", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Светлана", "Татьяна"),
+    "men, Cyrillic": ("Александр", "Алексей", "Андрей", "Дмитрий", "Иван", "Михаил", "Николай", "Сергей"),
+}
 NAME = r"\p{Lu}\p{Ll}+(?:[-’']\p{Lu}\p{Ll}+)?"
 #: What comes before a secret, up to its opening quote.
-LABEL = r"(?i:token|secret|password|passwd|api_key|apikey)[\"']?\s{0,3}[=:]\s{0,3}"
+LABEL = (
+    r"(?<![\p{L}\d])(?i:token|secret|password|passwd|api_key|apikey)[\"']?\s{0,3}"
+    # After a colon, a plain word that others follow is prose.
+    r"(?:=\s{0,3}|:\s{0,3}(?!\p{Ll}++[.,;:!?)]*+[ \t]++\S))"
+)
 #: What is detected, most specific first. No pattern has a capturing group, and each starts with
 #: a cheap test that most places of a text fail.
 PATTERNS = {
@@ -31,9 +55,12 @@ PATTERNS = {
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
     r"|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\.?\d)|(?<![\w.+-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![\d.-])",
-    "name": rf"(?=\p{{Lu}})(?<=\b(?:{'|'.join(TITLES)})\.?[ ]){NAME}(?: {NAME})?",
+    "name": rf"(?=\p{{Lu}})(?<=\b(?:{'|'.join(TITLES)})\.?[ ]){NAME}(?: {NAME})?"
+    rf"|(?=\p{{Lu}})(?<![\p{{L}}\d])(?:{'|'.join(n for names in FIRST_NAMES.values() for n in names)}) {NAME}",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: A quick look that tells most texts without personal data.
+HINT = rf"[0-9@=:]|(?=\p{{Lu}})(?<!\p{{L}})(?:(?:{'|'.join(TITLES)})\.?|{'|'.join(n for names in FIRST_NAMES.values() for n in names)}) \p{{Lu}}"
 #: International dialling codes, whose length their first digits tell.
 COUNTRY_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 #: A character is shifted within the first alphabet that has it.
@@ -48,53 +75,75 @@ HEX_ALPHABETS = ("0123456789", "abcdef", "ABCDEF")
 #: In a secret, signs are as telling as letters.
 SECRET_ALPHABETS = (*ALPHABETS, "!#$%&*+-/=?@^_~.,;:()[]{}<>|`\\")
 ROUNDS = 6
-#: So many keys are tried for a surrogate that is no other entity of its text.
-KEYS = 5
 
 
-def _shifted(part: Column, by: Column, key: Column, alphabets: tuple[str, ...]) -> Column:
+def _shifted(part: Column, by: Column, key: Column, alphabets: tuple[str, ...], back: bool = False) -> Column:
     """The characters ``part``, each shifted within its alphabet by a number drawn from ``key`` and ``by``."""
     stream = F.sha2(F.concat(key, F.array_join(by, "")), 256)
 
     def shift(digest: Column) -> Column:
         def one(c: Column, i: Column) -> Column:
             step = F.conv(F.substr(digest, F.pmod(i, F.lit(15)) * 4 + 1, F.lit(6)), 16, 10).cast("long") + i
-            out = c
-            for letters in reversed(alphabets):
-                at = F.instr(F.lit(letters), c)
-                moved = F.substr(F.lit(letters), F.pmod(at - 1 + step, F.lit(len(letters))).cast("int") + 1, F.lit(1))
-                out = F.when(at > 0, moved).otherwise(out)
-            return out
+            return _moved(c, -step if back else step, alphabets)
 
         return F.transform(part, one)
 
     return F.transform(F.array(stream), shift)[0]
 
 
+def _moved(c: Column, step: Column, alphabets: tuple[str, ...]) -> Column:
+    """The character that lies ``step`` further in the alphabet that has ``c``, or ``c`` if none has."""
+    def further(letters: Column) -> Column:
+        return F.substr(letters, F.pmod(F.instr(letters, c) - 1 + step, F.length(letters)).cast("int") + 1, F.lit(1))
+
+    own = F.filter(F.split(F.lit("\n".join(alphabets)), "\n"), lambda letters: letters.contains(c))
+    return F.coalesce(F.get(F.transform(own, further), F.lit(0)), c)
+
+
 def _permuted(entity: Column, key: Column, alphabets: tuple[str, ...] = ALPHABETS) -> Column:
-    """A keyed permutation of all texts with the same shape."""
-    chars = F.split(entity, "")
-    half = F.floor(F.size(chars) / 2).cast("int")
-    start = F.struct(F.slice(chars, F.lit(1), half).alias("a"), F.slice(chars, half + 1, F.size(chars)).alias("b"))
+    """A keyed permutation of all texts with the same shape that leaves none in place.
+
+    Turns that mix the text, a step that changes every character, and the same turns back: whatever the
+    turns do, only a text that the step leaves alone could come out as it went in.
+    """
+    def secret(n: Column) -> Column:
+        return F.concat(key, F.lit("|"), n.cast("string"), F.lit("|"))
 
     def turn(halves: Column, n: Column) -> Column:
-        secret = F.concat(key, F.lit("|"), n.cast("string"), F.lit("|"))
-        return F.struct(halves["b"].alias("a"), _shifted(halves["a"], halves["b"], secret, alphabets).alias("b"))
+        return F.struct(halves["b"].alias("a"), _shifted(halves["a"], halves["b"], secret(n), alphabets).alias("b"))
 
-    turns = F.sequence(F.lit(1), F.lit(ROUNDS))
-    return F.aggregate(turns, start, turn, lambda h: F.concat(F.array_join(h["a"], ""), F.array_join(h["b"], "")))
+    def turn_back(halves: Column, n: Column) -> Column:
+        return F.struct(_shifted(halves["b"], halves["a"], secret(n), alphabets, back=True).alias("a"), halves["a"].alias("b"))
+
+    def step(halves: Column) -> Column:
+        return F.struct(*[F.transform(halves[h], lambda c: _moved(c, F.lit(1), alphabets)).alias(h) for h in ("a", "b")])
+
+    chars = F.split(entity, "")
+    half = F.floor(F.size(chars) / 2).cast("int")
+    start = F.struct(F.slice(chars, F.lit(1), half).alias("a"), F.slice(chars, half + 1, F.size(chars)).alias("b"))
+    middle = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn, step)
+    return F.aggregate(
+        F.sequence(F.lit(ROUNDS), F.lit(1)), middle, turn_back, lambda h: F.concat(F.array_join(h["a"], ""), F.array_join(h["b"], ""))
+    )
 
 
 def _permuted_address(entity: Column, key: Column) -> Column:
     """The same for an IPv4 address, whose four numbers stay between 0 and 255."""
     numbers = F.transform(F.split(entity, r"\."), lambda x: x.cast("int"))
 
+    def drawn(n: Column, *three: Column) -> Column:
+        digest = F.sha2(F.concat_ws("|", key, n.cast("string"), *[x.cast("string") for x in three]), 256)
+        return F.conv(F.substr(digest, F.lit(1), F.lit(6)), 16, 10).cast("int")
+
     def turn(four: Column, n: Column) -> Column:
-        drawn = F.sha2(F.concat_ws("|", key, n.cast("string"), four[1].cast("string"), four[2].cast("string"), four[3].cast("string")), 256)
-        step = F.conv(F.substr(drawn, F.lit(1), F.lit(6)), 16, 10).cast("int")
-        return F.array(four[1], four[2], four[3], F.pmod(four[0] + step, F.lit(256)))
+        return F.array(four[1], four[2], four[3], F.pmod(four[0] + drawn(n, four[1], four[2], four[3]), F.lit(256)))
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(2 * ROUNDS)), numbers, turn, lambda f: F.array_join(f.cast("array<string>"), "."))
+    def turn_back(four: Column, n: Column) -> Column:
+        return F.array(F.pmod(four[3] - drawn(n, four[0], four[1], four[2]), F.lit(256)), four[0], four[1], four[2])
+
+    turns = 2 * ROUNDS
+    middle = F.aggregate(F.sequence(F.lit(1), F.lit(turns)), numbers, turn, lambda f: F.transform(f, lambda x: F.pmod(x + 1, F.lit(256))))
+    return F.aggregate(F.sequence(F.lit(turns), F.lit(1)), middle, turn_back, lambda f: F.array_join(f.cast("array<string>"), "."))
 
 
 def _refilled(entity: Column, key: Column) -> Column:
@@ -120,10 +169,30 @@ def _in_any_case(entity: Column, key: Column) -> Column:
     return F.transform(F.array(_permuted(F.lower(entity), key)), fill)[0]
 
 
+def _listed(names: Iterable[str]) -> Column:
+    return F.split(F.lit("|".join(names)), r"\|")
+
+
 def _name_part(part: Column, key: Column) -> Column:
-    """A surrogate for one part of a name; the last two letters stay if three or more others are replaced."""
+    """A surrogate for one part of a name.
+
+    A common first name becomes another one of its list. Of other parts, the last two letters stay if three or more
+    others are replaced; they are permuted on until they are no common first name, so that the two never meet.
+    """
+    common = _listed(n for names in FIRST_NAMES.values() for n in names)
     kept = F.when(F.length(part) >= 5, 2).otherwise(0)
-    return F.concat(_permuted(F.substr(part, F.lit(1), F.length(part) - kept), key), F.substr(part, F.length(part) - kept + 1, kept))
+
+    def again(now: Column, n: Column) -> Column:
+        new = F.concat(_permuted(F.substr(now, F.lit(1), F.length(now) - kept), key), F.substr(now, F.length(now) - kept + 1, kept))
+        return F.when((n == 1) | F.array_contains(common, now), new).otherwise(now)
+
+    out = F.aggregate(F.sequence(F.lit(1), F.lit(8)), part, again)
+    for names in FIRST_NAMES.values():
+        listed = _listed(names)
+        at = F.array_position(listed, part)
+        step = F.pmod(F.conv(F.substr(F.sha2(key, 256), F.lit(1), F.lit(6)), 16, 10).cast("long"), F.lit(len(names) - 1)) + 1
+        out = F.when(at > 0, F.element_at(listed, (F.pmod(at - 1 + step, F.lit(len(names))) + 1).cast("int"))).otherwise(out)
+    return out
 
 
 def _surrogate(entity: Column, key: Column) -> Column:
@@ -153,10 +222,10 @@ def _surrogate(entity: Column, key: Column) -> Column:
 def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced; all other columns and all other text stay.
 
-    Mail addresses, secrets behind their label, IBANs, IPv4 addresses, card and phone numbers and names
-    behind a title are replaced. The same entity gets the same surrogate everywhere, different ones
-    of a kind get different ones, and without ``key`` none can be traced back. If a surrogate equals an entity of
-    the same text, this one is made again under further keys until it does not. Null and empty texts stay as they are.
+    Mail addresses, secrets behind their label, IBANs, IPv4 addresses, card and phone numbers are replaced, and names
+    behind a title or with a common first name. The same entity gets the same surrogate in all texts, different
+    ones of a kind get different ones, and without ``key`` none can be traced back. A surrogate may by chance be the
+    name of someone else, whose own name is then replaced as well. Null and empty texts stay as they are.
     """
     found = _replaced(F.col("text"), key)["text"]
     return docs.select(*[found.alias(c) if c == "text" else docs[c] for c in docs.columns])
@@ -165,22 +234,13 @@ def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
 def _replaced(text: Column, key: str) -> Column:
     """A struct of the new text and the number of replaced places."""
     def rebuild(entities: Column) -> Column:
-        def checked(e: Column) -> Column:
-            def next_key(found: Column, n: Column) -> Column:
-                own = F.concat(F.lit(key), F.when(n > 1, F.concat(F.lit("/"), n.cast("string"))).otherwise(""))
-                return F.when(found.isNull() | F.array_contains(entities, found), _surrogate(e, own)).otherwise(found)
-
-            return F.aggregate(F.sequence(F.lit(1), F.lit(KEYS)), F.lit(None).cast("string"), next_key)
-
-        joined = F.zip_with(F.split(text, ANY, -1), F.transform(entities, checked), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+        new = F.transform(entities, lambda e: _surrogate(e, F.lit(key)))
+        joined = F.zip_with(F.split(text, ANY, -1), new, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
         return F.struct(F.array_join(joined, "").alias("text"), F.size(entities).cast("long").alias("n_replaced"))
 
     unchanged = F.struct(text.alias("text"), F.lit(0).cast("long").alias("n_replaced"))
     entities = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    may_hold = text.rlike("[0-9@]")
-    for word in (*(f"{t} " for t in TITLES), *(f"{t}. " for t in TITLES), "=", ":"):
-        may_hold = may_hold | text.contains(word)
-    return F.when(may_hold, F.transform(F.array(entities), rebuild)[0]).otherwise(unchanged)
+    return F.when(text.rlike(HINT), F.transform(F.array(entities), rebuild)[0]).otherwise(unchanged)
 
 
 def documents_without_private_data(spark, root: str, key: str = "documents") -> DataFrame:

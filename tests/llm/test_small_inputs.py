@@ -303,3 +303,37 @@ def test_languages_are_learned_from_tables_full_of_copies(spark):
     model = language_id.fit_language_model(texts.crossJoin(spark.range(500)), rows_per_language=40)
     found = texts.select("lang", language_id.predict_language("text", model, spark).alias("p"))
     assert found.where("lang <> p.lang_pred OR p.score < 0.9").count() == 0
+
+
+def _without_private_data(spark, *texts: str) -> list[str]:
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in private_data.replace_private_data(rows, "k").orderBy("doc_id").collect()]
+
+
+def test_many_short_names_stay_apart(spark):
+    # Made-up surnames of one shape.
+    names = [a + b + c for a in "BDKLM" for b in "aeiou" for c in "nt"]
+    together, *alone = _without_private_data(spark, " and ".join(f"Mr {n}" for n in names), *(f"Mr {n}" for n in names))
+    new = re.findall(r"Mr (\w+)", together)
+    assert len(set(new)) == len(names) == 50
+    assert [f"Mr {n}" for n in new] == alone
+    assert all(a != b for a, b in zip(names, new))
+
+
+def test_prose_behind_a_label_stays(spark):
+    prose = ["The secret: patience and work.", "Password: required field", "bigtoken=value", "a token: the first, then more"]
+    assert _without_private_data(spark, *prose) == prose
+
+
+def test_names_without_a_title(spark):
+    # Made-up people.
+    texts = ["Dr. Smith came", "John Smith met Maria Lopez in Paris", "Anna Smith and Elena Smith", "Иван Петров и Ольга Петрова"]
+    new = _without_private_data(spark, *texts)
+    kept = [a for t, n in zip(texts, new) for a, b in zip(t.split(), n.split(), strict=True) if a == b]
+    assert kept == ["Dr.", "came", "met", "in", "Paris", "and", "и"]
+    men, women = private_data.FIRST_NAMES["men"], private_data.FIRST_NAMES["women"]
+    first, surname, _, other, *_ = new[1].split()
+    assert first in men and other in women and new[0] == f"Dr. {surname} came" and new[1].endswith("in Paris")
+    one, _, _, two, _ = new[2].split()
+    assert one != two and {one, two} <= set(women)
+    assert new[3].split()[0] in private_data.FIRST_NAMES["men, Cyrillic"]
