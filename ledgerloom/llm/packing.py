@@ -10,15 +10,20 @@ permitted length that holds what was put in it.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.words import WORD
+from ledgerloom.llm.staging import staged
+from ledgerloom.llm.token_counts import TokenCounter
+from ledgerloom.llm.words import WORD, slices
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
 PACKED = "doc_id long, piece int, first_token long, n_tokens int, sequence_id long, position int, sequence_length int"
@@ -132,6 +137,71 @@ def _blocks(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame
         yield pd.concat(held)
 
 
+#: A word with the blanks before it, or blanks that end a text.
+_WORD_AND_BLANKS = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+\Z")
+
+
+def cut_text(text: str, counter: TokenCounter, most: int) -> list[tuple[str, int]]:
+    """``text`` in as few parts of at most ``most`` tokens as its blanks allow, with their numbers of tokens.
+
+    Words of more tokens are halved until they fit. The parts put together are the text.
+    """
+    words = _WORD_AND_BLANKS.findall(text)
+    counts = counter.distinct([w.strip(" \t\n\v\f\r") for w in words]).tolist() if words else []
+    parts, held, tokens = [], [], 0
+    waiting = list(zip(reversed(words), reversed(counts)))
+    while waiting:
+        word, n = waiting.pop()
+        if n > most and len(word) > 1:
+            halves = [word[: len(word) // 2], word[len(word) // 2 :]]
+            sizes = counter.distinct([h.strip(" \t\n\v\f\r") for h in halves]).tolist()
+            waiting += [(halves[1], sizes[1]), (halves[0], sizes[0])]
+            continue
+        if tokens + n > most:
+            parts.append(("".join(held), tokens))
+            held, tokens = [], 0
+        held.append(word)
+        tokens += n
+    return [*parts, ("".join(held), tokens)]
+
+
+def pack_texts(docs: DataFrame, tokenizer_file: str, sequence_lengths: Sequence[int] = SEQUENCE_LENGTHS) -> DataFrame:
+    """Training sequences with their text: a row per piece of a document, packed by its tokens in a byte-pair tokenizer.
+
+    Adds ``piece``, its number in the document, ``n_tokens``, ``sequence_id``, ``position`` and ``sequence_length`` to
+    ``doc_id`` and the piece's ``text``. Only documents longer than a sequence have several pieces, which give the text
+    back when joined. An end-of-text token follows each document and is counted with its last piece. A null text is empty,
+    repeated rows are packed each, and other columns are ignored.
+    """
+    with open(tokenizer_file, encoding="utf-8") as f:
+        shared = docs.sparkSession.sparkContext.broadcast(f.read())
+    most = max(sequence_lengths) - 1
+    counters: list[TokenCounter] = []  # built once in each worker
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not counters:
+            counters.append(TokenCounter(shared.value))
+        for batch in batches:
+            done = 0
+            for part in slices(batch.column(1), 4_000_000):
+                counts = counters[0].texts(part)
+                cuts = [[(t, int(n))] if n <= most else cut_text(t, counters[0], most) for t, n in zip(part.to_pylist(), counts)]
+                sizes = np.array([len(c) for c in cuts])
+                tokens = np.array([n for c in cuts for _, n in c], np.int64)
+                tokens[np.cumsum(sizes) - 1] += 1
+                ids = batch.column(0).slice(done, len(part)).take(pa.array(np.repeat(np.arange(len(part)), sizes)))
+                places = pa.array([k for n in sizes for k in range(n)], pa.int32())
+                yield pa.RecordBatch.from_arrays([ids, places, pa.array([t for c in cuts for t, _ in c], pa.string()), pa.array(tokens)], ["doc_id", "piece", "text", "n"])
+                done += len(part)
+
+    whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    pieces = whole.mapInArrow(cut, "doc_id long, piece int, text string, n long")
+    pieces = staged(pieces.withColumn("row", F.monotonically_increasing_id()), "text-pieces")
+    places = pack_documents(pieces.select(F.col("row").alias("doc_id"), "n"), sequence_lengths, "n")
+    places = places.select(F.col("doc_id").alias("row"), "n_tokens", "sequence_id", "position", "sequence_length")
+    return pieces.drop("n").join(places, "row").drop("row")
+
+
 def packed_documents(spark, root: str) -> DataFrame:
     """Pack the whole ``documents`` table into sequences of 512 to 8,192 tokens."""
     return pack_documents(spark.read.parquet(f"{root}/documents.parquet"))
