@@ -6,11 +6,13 @@ executor costs no more than the stage at hand.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.llm.decontamination import remove_contaminated_documents
 from ledgerloom.llm.language_id import fit_language_model, keep_known_languages
-from ledgerloom.llm.packing import pack_documents
+from ledgerloom.llm.packing import pack_texts
 from ledgerloom.llm.private_data import replace_private_data
 from ledgerloom.llm.simhash import drop_near_duplicates
 from ledgerloom.llm.staging import staged
@@ -37,8 +39,12 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all that is left into sequences of 512 to 8,192 tokens."""
-    return pack_documents(docs)
+    """Pack the text that is left into sequences of 512 to 8,192 tokens.
+
+    The session setting ``ledgerloom.tokenizer.file`` names the tokenizer that counts them.
+    """
+    default = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
+    return pack_texts(docs, spark.conf.get("ledgerloom.tokenizer.file", default))
 
 
 STAGES = [
@@ -51,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table in ``sf_dir`` and return the packed pieces."""
+    """Apply all stages to the ``documents`` table in ``sf_dir`` and return the packed pieces with their text."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name.replace(" ", "-"))
