@@ -2,8 +2,8 @@
 
 Distinct fingerprints are sharded by the bits that two close ones must share. In each
 shard a BK-tree, whose children are keyed by their Hamming distance to the parent, finds
-the neighbours by following only edges within the radius. Shards too large for one tree
-are linked by exact one-bit neighbours instead, so no shard is cut.
+the neighbours by following only edges within the radius. Where very many fingerprints share those
+bits, they are sharded again by more of them.
 """
 
 from __future__ import annotations
@@ -105,27 +105,33 @@ def _shard_links(values: list[int], radius: int) -> Iterator[tuple[int, int]]:
         tree.add(value)
 
 
+def _sharded(values: DataFrame, blocks: int, agreed: int) -> DataFrame:
+    """``fingerprint``, its shards (``table``, ``bits``) that have other values too, and the ``count`` of each.
+
+    The bits are cut into ``blocks``, and a shard holds the values that agree in ``agreed`` of them.
+    """
+    edges = [BITS * i // blocks for i in range(blocks + 1)]
+    shards = []
+    for n, chosen in enumerate(combinations(range(blocks), agreed)):
+        mask = sum(((1 << (edges[k + 1] - edges[k])) - 1) << edges[k] for k in chosen)
+        kept = F.col("fingerprint").bitwiseAND(F.lit(mask - (1 << BITS) if mask >> (BITS - 1) else mask))
+        shards.append(F.struct(F.lit(n).alias("table"), kept.alias("bits")))
+    spread = values.select("fingerprint", F.explode(F.array(*shards)).alias("shard")).select("fingerprint", "shard.*")
+    return spread.join(spread.groupBy("table", "bits").count().where("count > 1"), ["table", "bits"])
+
+
 def close_fingerprints(fingerprints: DataFrame, radius: int = 2, tree_size: int = 2_000) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct values of ``fingerprint`` within ``radius`` bits.
 
     Every two such values are connected through links, though not each by one of its own. The 64
     bits are cut into ``radius + 2`` blocks; close values agree in at least two of them, which name
-    their shards. Nulls are ignored. Shards over ``tree_size`` need a radius of at most 2.
+    their shards. Values in shards over ``tree_size`` are sharded again by eight blocks, of which close ones share all
+    but ``radius``; with a radius of 2, 16 bits are left in which the values of such a shard can differ. Nulls are ignored.
     """
     if not 0 <= radius <= 2:
         raise ValueError("the radius must be 0, 1 or 2")
     distinct = fingerprints.select("fingerprint").where("fingerprint IS NOT NULL").distinct()
-    blocks = radius + 2
-    edges = [BITS * i // blocks for i in range(blocks + 1)]
-    shards = []
-    for n, (i, j) in enumerate(combinations(range(blocks), 2)):
-        masks = [((1 << (edges[k + 1] - edges[k])) - 1) << edges[k] for k in (i, j)]
-        mask = masks[0] | masks[1]
-        kept = F.col("fingerprint").bitwiseAND(F.lit(mask - (1 << BITS) if mask >> (BITS - 1) else mask))
-        shards.append(F.struct(F.lit(n).alias("table"), kept.alias("bits")))
-    spread = distinct.select("fingerprint", F.explode(F.array(*shards)).alias("shard")).select("fingerprint", "shard.*")
-    sizes = spread.groupBy("table", "bits").count().where("count > 1")
-    shared = staged(spread.join(sizes, ["table", "bits"]), "simhash-shards")
+    shared = staged(_sharded(distinct, radius + 2, 2), "simhash-shards")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,20 +140,10 @@ def close_fingerprints(fingerprints: DataFrame, radius: int = 2, tree_size: int
             ends = np.array(links, dtype=np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
 
-    trees = shared.where(F.col("count") <= tree_size).groupBy("table", "bits").agg(F.sort_array(F.collect_list("fingerprint")).alias("values"))
-    by_tree = trees.select("values").mapInArrow(search, "a long, b long")
-    # Values within two bits of each other both lie within one bit of some value between them. At
-    # most 65 values lie so close to it, whatever the size of the shard.
-    large = shared.where(F.col("count") > tree_size).select("fingerprint").distinct()
-    flips = [F.lit(0)] + [F.lit(1 << i if i < BITS - 1 else -(1 << i)) for i in range(BITS)]
-    between = large.select("fingerprint", F.explode(F.array(*flips)).alias("flip"))
-    between = between.select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("middle"))
-    met = between.groupBy("middle").agg(F.collect_list("fingerprint").alias("values")).where(F.size("values") > 1)
-    reach = F.lit(radius)
-    by_middle = met.select(F.explode(F.slice("values", 2, BITS + 1)).alias("a"), F.col("values")[0].alias("b"))
-    if radius < 2:
-        by_middle = by_middle.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= reach)
-    return by_tree.unionByName(by_middle)
+    crowded = shared.where(F.col("count") > tree_size).select("fingerprint").distinct()
+    shards = shared.where(F.col("count") <= tree_size).unionByName(_sharded(crowded, 8, 8 - radius).withColumn("table", F.col("table") + 100))
+    values = shards.groupBy("table", "bits").agg(F.sort_array(F.collect_list("fingerprint")).alias("values"))
+    return values.select("values").mapInArrow(search, "a long, b long")
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:

@@ -337,3 +337,26 @@ def test_names_without_a_title(spark):
     one, _, _, two, _ = new[2].split()
     assert one != two and {one, two} <= set(women)
     assert new[3].split()[0] in private_data.FIRST_NAMES["men, Cyrillic"]
+
+
+@pytest.mark.parametrize("radius", [0, 1, 2])
+@pytest.mark.parametrize("tree_size", [3, 2_000])
+def test_close_fingerprints_match_brute_force(spark, radius, tree_size):
+    rng = random.Random(radius)
+    values = [rng.getrandbits(64) for _ in range(12)]
+    for _ in range(220):
+        values.append(rng.choice(values) ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64) if rng.random() < 0.6 else 0))
+    signed = [v - (1 << 64) if v >> 63 else v for v in values]
+    links = simhash.close_fingerprints(spark.createDataFrame([(v,) for v in signed], "fingerprint long"), radius, tree_size)
+    root = {v: v for v in signed}
+
+    def top(x: int) -> int:
+        while root[x] != x:
+            x = root[x]
+        return x
+
+    pairs = [(a, b) for a in root for b in root if a < b and ((a ^ b) % (1 << 64)).bit_count() <= radius]
+    for a, b in pairs:
+        root[max(top(a), top(b))] = min(top(a), top(b))
+    expected = {v: top(v) for v in root if top(v) != v or v in {top(x) for x in root if x != v}}
+    assert {r.node: r.root for r in smallest_reachable(links).collect()} == expected
