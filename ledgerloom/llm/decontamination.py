@@ -62,16 +62,17 @@ def benchmark_windows(benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFr
 
 
 def find_benchmark_hits(
-    docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, most_broadcast: int = 1_000_000
+    docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, most_broadcast_bytes: int = 100_000_000
 ) -> DataFrame:
     """A row per distinct document that holds a window: ``doc_id``, ``text_hash``, ``hit``, ``items``.
 
     ``hit`` lists the covered words by their place from 0, ``items`` the ids of the items, sorted as text.
-    Up to ``most_broadcast`` windows are broadcast; a larger set is joined through a shuffle.
+    Windows of up to ``most_broadcast_bytes`` of text and item ids are broadcast; a larger set is joined through a shuffle.
     """
     windows = benchmark_windows(benchmark, width).cache()
     widths = sorted(r["width"] for r in windows.select("width").distinct().collect())
-    small = windows.count() <= most_broadcast
+    size = F.octet_length("window") + F.octet_length(F.array_join("items", ",")) + 16
+    small = (windows.agg(F.sum(size).alias("bytes")).first()["bytes"] or 0) <= most_broadcast_bytes
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), comparable_words("text").alias("words"))
     found = None
     for n in widths:
@@ -97,9 +98,10 @@ def find_benchmark_hits(
     )
 
 
-def _with_hits(docs: DataFrame, hits: DataFrame, how: str) -> DataFrame:
+def _with_hits(docs: DataFrame, hits: DataFrame, how: str, text_hash: Column | None = None) -> DataFrame:
     hits = hits.select(*[F.col(c).alias(f"__{c}") for c in hits.columns])
-    same = docs["doc_id"].eqNullSafe(hits["__doc_id"]) & (F.xxhash64(docs["text"]) == hits["__text_hash"])
+    text_hash = F.xxhash64(docs["text"]) if text_hash is None else text_hash
+    same = docs["doc_id"].eqNullSafe(hits["__doc_id"]) & (text_hash == hits["__text_hash"])
     return docs.join(hits, same, how)
 
 
@@ -124,13 +126,14 @@ def measure_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WI
     Null texts have no words. Repeated rows come back repeated, null ids stay null, other columns are
     ignored, and with an empty benchmark nothing is hit. ``items_sha256`` digests the ids joined by commas.
     """
-    rows = docs.select("doc_id", "text")
-    joined = _with_hits(rows, find_benchmark_hits(rows, benchmark, width), "left")
+    # Only the hash of a text and its number of words are joined with the hits, never the text.
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.size(comparable_words("text")).cast("long").alias("n_words"))
+    joined = _with_hits(rows, find_benchmark_hits(docs.select("doc_id", "text"), benchmark, width), "left", F.col("text_hash"))
     n_hit = F.coalesce(F.size("__hit"), F.lit(0)).cast("long")
     items = F.coalesce("__items", F.array().cast("array<string>"))
     return joined.select(
         "doc_id",
-        F.size(comparable_words("text")).cast("long").alias("n_words"),
+        "n_words",
         F.greatest(n_hit, F.lit(0)).alias("n_hit"),
         F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
