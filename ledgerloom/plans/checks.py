@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.operators import checks as ck
 from ledgerloom.operators.feeds import check_records, rejected_rows
 from ledgerloom.plans import common
-from ledgerloom.sources import read_line_table, write_report, write_table
+from ledgerloom.sources import read_line_table, write_partitioned, write_report, write_table
 
 CHECK_TABLE = "check_lines"
 
@@ -27,10 +28,17 @@ def check_reconcile_all(spark: SparkSession, root: str) -> DataFrame:
 
 
 def two_file_amount_check(spark: SparkSession, root: str) -> DataFrame:
-    """Type A keys whose ledger and provider amounts do not balance; rejected lines are set aside."""
+    """Type A keys whose ledger and provider amounts do not balance.
+
+    The lines are parsed once and stored as ``lines``, those that were rejected apart with their reason;
+    the check then reads the valid ones.
+    """
     records = _records(spark, root)
-    write_table(rejected_rows(records), f"{common.output_dir(spark, 'amount-check', root)}/rejects")
-    return ck.unbalanced(ck.reconcile_checks(records))
+    rows = records.withColumn("rejected", F.col("reject_reason").isNotNull())
+    with common.new_output(spark, "amount-check", root) as path:
+        write_partitioned(rows, f"{path}/lines", "rejected")
+        lines = spark.read.schema(rows.schema).parquet(f"{path}/lines")
+    return ck.unbalanced(ck.reconcile_checks(lines.where(~F.col("rejected"))))
 
 
 def check_report_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +61,39 @@ def output_dir(spark: SparkSession, job: str, root: str) -> str:
     return f"{base.rstrip('/')}/{job}-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}"
 
 
+def _finished_runs(spark: SparkSession, base: str) -> dict[int, str]:
+    """Folders of complete results under ``base``, by their number."""
+    found = (p.removesuffix("/_finished") for p in glob_names(spark, f"{base}/run=*-*/_finished"))
+    return {int(p.rsplit("run=", 1)[1].split("-")[0]): p for p in found}
+
+
+@contextmanager
+def new_output(spark: SparkSession, job: str, root: str) -> Iterator[str]:
+    """A fresh folder for the results of one run, which count as the job's latest once all are written.
+
+    Earlier runs keep their folders, so tables read from them stay readable, and a run that stops half
+    way leaves the last complete results in force.
+    """
+    base = output_dir(spark, job, root)
+    path = f"{base}/run={max(_finished_runs(spark, base), default=0) + 1}-{uuid.uuid4().hex[:8]}"
+    yield path
+    close_run(spark, path)
+
+
+def latest_output(spark: SparkSession, job: str, root: str) -> str:
+    """The folder that the job's last complete run on this input wrote its results to."""
+    runs = _finished_runs(spark, output_dir(spark, job, root))
+    if not runs:
+        raise FileNotFoundError(f"{job} has no complete results for {root}")
+    return runs[max(runs)]
+
+
+def kept(df: DataFrame, job: str, root: str) -> DataFrame:
+    """``df`` written to the table ``rows`` of a new output of the job, and read back from there."""
+    with new_output(df.sparkSession, job, root) as path:
+        return stored(df, f"{path}/rows")
+
+
 def stored(df: DataFrame, path: str) -> DataFrame:
     """``df`` written as a table that replaces the one at ``path``, and read back from there."""
     write_table(df, path)
@@ -66,11 +101,11 @@ def stored(df: DataFrame, path: str) -> DataFrame:
 
 
 def reported(df: DataFrame, job: str, root: str) -> DataFrame:
-    """Rows of a report, whose ``line`` column is also left as text files, replacing an earlier report."""
-    path = output_dir(df.sparkSession, job, root)
-    rows = stored(df, f"{path}/rows")
-    write_report(rows, f"{path}/report")
-    return rows
+    """Rows of a report, whose ``line`` column is also left as text files in ``report`` beside them."""
+    with new_output(df.sparkSession, job, root) as path:
+        rows = stored(df, f"{path}/rows")
+        write_report(rows, f"{path}/report")
+        return rows
 
 
 def input_state(spark: SparkSession, *paths: str) -> str:

@@ -23,5 +23,5 @@ def delivery_control_sheet(spark: SparkSession, root: str) -> DataFrame:
 
     The counts of single files are stored beside it, to find the file behind a figure.
     """
-    files = common.stored(dl.file_controls(common.payments(spark, root)), common.output_dir(spark, "delivered-files", root))
+    files = common.kept(dl.file_controls(common.payments(spark, root)), "delivered-files", root)
     return dl.control_sheet(files, tuple(common.FEED_TABLES))

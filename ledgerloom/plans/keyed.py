@@ -32,8 +32,7 @@ def keyed_filter_below(spark: SparkSession, root: str, below: int = BOUND) -> Da
 
 def keyed_overlay(spark: SparkSession, root: str) -> DataFrame:
     """The base table overlaid with the updates, stored beside the input tables rather than over them."""
-    path = common.output_dir(spark, "overlay", root)
-    return common.stored(kd.overlay(kd.integer_keys(_base(spark, root)), _updates(spark, root)), path)
+    return common.kept(kd.overlay(kd.integer_keys(_base(spark, root)), _updates(spark, root)), "overlay", root)
 
 
 def write_overlay(spark: SparkSession, base_path: str, updates: DataFrame) -> str:

@@ -32,7 +32,7 @@ def access_log_report_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def access_log_unmatched_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines that do not fit the log format, stored in a quarantine table."""
-    return common.stored(lg.unmatched_lines(_lines(spark, root)), common.output_dir(spark, "log-quarantine", root))
+    return common.kept(lg.unmatched_lines(_lines(spark, root)), "log-quarantine", root)
 
 
 def top_requests_by_bytes(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
@@ -70,5 +70,5 @@ def response_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
     One small summary per day is stored; months, or any longer period later, are read from those alone.
     """
-    days = common.stored(lg.daily_sizes(lg.log_fields(_lines(spark, root))), common.output_dir(spark, "response-sizes", root))
+    days = common.kept(lg.daily_sizes(lg.log_fields(_lines(spark, root))), "response-sizes", root)
     return lg.size_quantiles(days, "day").unionByName(lg.size_quantiles(days, "month"))

@@ -48,8 +48,8 @@ def ingest_wechat_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def union_payment_feeds(spark: SparkSession, root: str) -> DataFrame:
     """The valid rows of all three feeds, duplicates kept; writes them and the quarantined rest."""
-    path = f"{common.output_dir(spark, 'payments', root)}/lines"
-    return valid_rows(write_payment_lines(common.payments(spark, root), path)).select(*PAYMENT_COLUMNS)
+    with common.new_output(spark, "payments", root) as path:
+        return valid_rows(write_payment_lines(common.payments(spark, root), f"{path}/lines")).select(*PAYMENT_COLUMNS)
 
 
 def payment_reject_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -135,7 +135,8 @@ def reconcile_feed_files(spark: SparkSession, folders: dict[str, str], out_root:
 
 def payment_order_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """The flagship job: run the whole task and return the stored order reconciliation."""
-    paths = run_reconciliation_task(spark, root, common.output_dir(spark, "reconciliation", root), "task")
+    with common.new_output(spark, "reconciliation", root) as path:
+        paths = run_reconciliation_task(spark, root, path, "task")
     return spark.read.parquet(paths["orders"]).select(*RECON_ORDER_COLUMNS)
 
 
@@ -146,7 +147,7 @@ def order_reconciliation_query(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_daily_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Ledger against providers per store, business date and channel, stored as the store-day table."""
-    return common.stored(daily_reconciliation_query(spark, root), common.output_dir(spark, "store-days", root))
+    return common.kept(daily_reconciliation_query(spark, root), "store-days", root)
 
 
 def daily_reconciliation_query(spark: SparkSession, root: str) -> DataFrame:
@@ -160,11 +161,10 @@ def reconciliation_verdict(spark: SparkSession, root: str) -> DataFrame:
     A provider's net is the sum of its store-day differences, which equals its
     channel's ledger total minus its provider total; that is computed directly.
     """
-    lines = common.stored(
-        rc.verdict(rc.reconcile_channels(common.payments(spark, root))), f"{common.output_dir(spark, 'verdict', root)}/rows"
-    )
-    write_verdict(lines, common.output_dir(spark, "verdict", root), "task")
-    return lines
+    with common.new_output(spark, "verdict", root) as path:
+        lines = common.stored(rc.verdict(rc.reconcile_channels(common.payments(spark, root))), f"{path}/rows")
+        write_verdict(lines, path, "task")
+        return lines
 
 
 def order_discrepancies(spark: SparkSession, root: str) -> DataFrame:

@@ -60,7 +60,7 @@ def test_quantiles_are_close_in_rank(spark, request, which):
         assert r.p50 <= r.p95 <= r.p99
         for x, q in ((r.p50, 0.5), (r.p95, 0.95), (r.p99, 0.99)):
             assert sum(n < x for n in own) / len(own) <= q + 0.002 and sum(n <= x for n in own) / len(own) >= q - 0.002
-    stored = spark.read.parquet(common.output_dir(spark, "response-sizes", root))
+    stored = spark.read.parquet(f"{common.latest_output(spark, 'response-sizes', root)}/rows")
     assert stored.count() == sum(r.period == "day" for r in found)
 
 

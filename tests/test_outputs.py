@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
+
 from ledgerloom.functions import parse_money
 from ledgerloom.operators import graph as gr
 from ledgerloom.operators.text import tokenize
@@ -61,14 +63,14 @@ def test_text_files_give_the_same_orders(spark, small_root, scratch):
 
 def test_jobs_store_what_they_return(spark, small_root):
     def stored(job, part=""):
-        return f"{common.output_dir(spark, job, small_root)}{part}"
+        return f"{common.latest_output(spark, job, small_root)}{part}"
 
     for query, job in (
         (payments.payment_daily_reconciliation, "store-days"),
         (logs.access_log_unmatched_lines, "log-quarantine"),
         (keyed.keyed_overlay, "overlay"),
     ):
-        assert rows_of(query(spark, small_root)) == rows_of(spark.read.parquet(stored(job)))
+        assert rows_of(query(spark, small_root)) == rows_of(spark.read.parquet(stored(job, "/rows")))
     for query, job in ((payments.reconciliation_report_lines, "order-report"), (checks.check_report_lines, "check-report")):
         lines = Counter(r.line for r in query(spark, small_root).collect())
         assert Counter(r.value for r in spark.read.text(stored(job, "/report")).collect()) == lines
@@ -77,6 +79,26 @@ def test_jobs_store_what_they_return(spark, small_root):
     assert lines.where("reject_reason IS NULL").count() == lines.where("rejected = 'false'").count() == valid
 
 
+def test_earlier_results_stay_readable(spark, small_root):
+    for query in (payments.payment_daily_reconciliation, payments.payment_order_reconciliation, checks.check_report_lines):
+        first = query(spark, small_root)
+        second = query(spark, small_root)
+        assert rows_of(first) == rows_of(second)
+
+
+def test_a_run_that_stops_half_way_leaves_the_last_results(spark, small_root):
+    rows = spark.range(3)
+    common.kept(rows, "stop-test", small_root)
+    before = common.latest_output(spark, "stop-test", small_root)
+    with pytest.raises(KeyboardInterrupt), common.new_output(spark, "stop-test", small_root) as path:
+        common.stored(rows.limit(1), f"{path}/rows")
+        raise KeyboardInterrupt
+    assert common.latest_output(spark, "stop-test", small_root) == before
+    assert spark.read.parquet(f"{before}/rows").count() == 3
+    common.kept(rows.limit(2), "stop-test", small_root)
+    assert spark.read.parquet(f"{common.latest_output(spark, 'stop-test', small_root)}/rows").count() == 2
+
+
 def test_only_an_unfinished_run_is_resumed(spark, small_root):
     first = common.open_run(spark, "resume-test", small_root)
     os.makedirs(first.removeprefix("file:"))
