@@ -124,6 +124,15 @@ def likeness(a: Column | str, b: Column | str) -> Column:
     return F.when(a.isNull() | b.isNull(), F.lit(None).cast("double")).when(used == 0, 1.0).otherwise(same / used)
 
 
+def _as_bytes(fingerprint: Column | str) -> Column:
+    """Half as long as the digits; an empty fingerprint has no bytes."""
+    return F.unhex(F.replace(fingerprint, F.lit("-"), F.lit("")))
+
+
+def _as_digits(x: str) -> Column:
+    return F.when(F.length(x) == 0, EMPTY * RANGES).otherwise(F.lower(F.hex(x)))
+
+
 def compare_fingerprints(pairs: DataFrame) -> DataFrame:
     """Fingerprint two texts a row and tell how alike they are, and how alike the row is to another one.
 
@@ -137,14 +146,16 @@ def compare_fingerprints(pairs: DataFrame) -> DataFrame:
             "doc_id",
             "next_id",
             F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
-            F.sha2(F.coalesce("edited_text", F.lit("")), 256).alias("edited_sha256"),
-            "fingerprint",
-            "edited_fingerprint",
+            F.unhex(F.sha2(F.coalesce("edited_text", F.lit("")), 256)).alias("edited_sha256"),
+            _as_bytes("fingerprint").alias("fingerprint"),
+            _as_bytes("edited_fingerprint").alias("edited_fingerprint"),
         ),
         "order-minhash",
     )
     others = rows.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("fingerprint").alias("next_fingerprint"))
-    return rows.join(others, "next_id", "left").select(
+    digits = {c: _as_digits(c) for c in ("fingerprint", "edited_fingerprint", "next_fingerprint")}
+    digits["edited_sha256"] = F.lower(F.hex("edited_sha256"))
+    return rows.join(others, "next_id", "left").withColumns(digits).select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         likeness("fingerprint", "next_fingerprint").alias("near_next"),
