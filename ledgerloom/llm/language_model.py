@@ -285,6 +285,14 @@ def _classes_by_frequency(groups: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return 1 + FREQUENT + np.unique(groups * 64 + layer, return_inverse=True)[1]
 
 
+def _replica_texts(training: DataFrame) -> DataFrame:
+    """The texts in no more parts than keep all cores busy.
+
+    Each part yields the parameters of all words in it, so their size hangs on the cores and not on the number of input files.
+    """
+    return training.select("text").coalesce(2 * training.sparkSession.sparkContext.defaultParallelism)
+
+
 def train_model(training: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
     """The average of the replicas that tasks train on all of the ``text`` column, weighted by tokens.
 
@@ -324,7 +332,7 @@ def train_model(training: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
                     ["place", "seen", *columns],
                 )
 
-    replicas = training.select("text").mapInArrow(replica, f"place long, seen long, {', '.join(f'{c} float' for c in columns)}")
+    replicas = _replica_texts(training).mapInArrow(replica, f"place long, seen long, {', '.join(f'{c} float' for c in columns)}")
     mean = replicas.groupBy("place").agg(*[(F.sum(F.col(c) * F.col("seen")) / F.sum("seen")).cast("float").alias(c) for c in columns]).toArrow()
     words = WordVectors(vocabulary)
     model = LogBilinear(classes=vocabulary.classes, words=words)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 order_minhash = pytest.importorskip("ledgerloom.llm.order_minhash")
+language_model = pytest.importorskip("ledgerloom.llm.language_model")
 
 
 def test_fingerprints_are_stored_as_bytes_and_returned_as_digits(spark, monkeypatch):
@@ -19,3 +20,10 @@ def test_fingerprints_are_stored_as_bytes_and_returned_as_digits(spark, monkeypa
     assert (got[1].near_next, got[2].near_next, got[3].near_next) == (0.0, 1.0, None)
     sizes = {len(r.fingerprint) for r in tables[0].collect()}
     assert sizes == {0, 256}
+
+
+def test_replicas_do_not_grow_with_the_number_of_files(spark):
+    cores = spark.sparkContext.defaultParallelism
+    texts = spark.createDataFrame([(str(i),) for i in range(100)], "text string").repartition(10 * cores)
+    assert language_model._replica_texts(texts).rdd.getNumPartitions() == 2 * cores
+    assert language_model._replica_texts(spark.range(0, 9, 1, 1).selectExpr("string(id) AS text")).rdd.getNumPartitions() == 1
