@@ -104,7 +104,11 @@ def land_new_files(spark: SparkSession, lines: dict[str, DataFrame], state_dir:
     rows = parsed.filter(F.col("reject_reason").isNull() & F.col("channel").isin(*PROVIDER_CHANNELS)).select(
         "source", "file_name", "line_no", *ORDER_KEY, "amount", "delivery_day"
     )
-    rows.write.mode("overwrite").partitionBy("delivery_day", "biz_date").parquet(f"{state_dir}/staging/load={load}")
+    # Rows of a folder are brought together first. Otherwise every task leaves a file of its own in each folder, and
+    # each of the deliveries that read the folder again opens them all.
+    rows.hint("rebalance", "delivery_day", "biz_date").write.mode("overwrite").partitionBy("delivery_day", "biz_date").parquet(
+        f"{state_dir}/staging/load={load}"
+    )
     pending.write.mode("overwrite").parquet(f"{state_dir}/files/load={load}")
     return load
 
@@ -119,7 +123,12 @@ def staged_days(spark: SparkSession, state_dir: str, load: int) -> list[int]:
     return sorted({_partition_value(p, "delivery_day") for p in found})
 
 
-def _recompute(spark: SparkSession, state_dir: str, load: int, day: int, biz_dates: list[int]) -> DataFrame:
+def landed_folders(spark: SparkSession, state_dir: str) -> list[str]:
+    """Folders of landed rows, one for each load, delivery date and business date."""
+    return glob_names(spark, f"{state_dir}/staging/load=*/delivery_day=*/biz_date=*")
+
+
+def _recompute(spark: SparkSession, state_dir: str, load: int, day: int, biz_dates: list[int], folders: list[str]) -> DataFrame:
     """Order rows of ``biz_dates`` from every row of them in earlier loads, or in this one up to ``day``.
 
     The rows are picked by folder, so the plan has no per-run literal and its
@@ -128,10 +137,9 @@ def _recompute(spark: SparkSession, state_dir: str, load: int, day: int, biz_dat
     staging = f"{state_dir}/staging"
     paths = [
         p
-        for b in biz_dates
-        for p in glob_names(spark, f"{staging}/load=*/delivery_day=*/biz_date={b}")
-        if _partition_value(p, "load") < load
-        or (_partition_value(p, "load") == load and _partition_value(p, "delivery_day") <= day)
+        for p in folders
+        if _partition_value(p, "biz_date") in biz_dates
+        and (_partition_value(p, "load"), _partition_value(p, "delivery_day")) <= (load, day)
     ]
     rows = spark.read.schema(STAGED_SCHEMA).option("basePath", staging).parquet(*paths)
     side = F.col("source") == LEDGER
@@ -146,13 +154,16 @@ def _recompute(spark: SparkSession, state_dir: str, load: int, day: int, biz_dat
     return classify(recon).select(*ORDER_COLUMNS)
 
 
-def merge_delivery(spark: SparkSession, state_dir: str, load: int, day: int) -> list[int]:
-    """Replace the order partitions that a load's delivery ``day`` touched; returns those dates."""
-    found = glob_names(spark, f"{state_dir}/staging/load={load}/delivery_day={day}/biz_date=*")
-    biz_dates = sorted({_partition_value(p, "biz_date") for p in found})
+def merge_delivery(spark: SparkSession, state_dir: str, load: int, day: int, folders: list[str] | None = None) -> list[int]:
+    """Replace the order partitions that a load's delivery ``day`` touched; returns those dates.
+
+    ``folders`` are the ``landed_folders``, for callers that merge many deliveries after one listing.
+    """
+    folders = landed_folders(spark, state_dir) if folders is None else folders
+    biz_dates = sorted({_partition_value(p, "biz_date") for p in folders if f"/load={load}/delivery_day={day}/" in p})
     if biz_dates:
         (
-            _recompute(spark, state_dir, load, day, biz_dates)
+            _recompute(spark, state_dir, load, day, biz_dates, folders)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("biz_date")
@@ -184,10 +195,11 @@ def run_incremental(
     waiting = waiting_deliveries(spark, state_dir)
     processed: list[int] = []
     while True:
+        folders = landed_folders(spark, state_dir) if waiting else []
         for load, day in waiting:
             if max_deliveries is not None and len(processed) >= max_deliveries:
                 return processed
-            record = {"load": load, "delivery_day": day, "biz_dates": merge_delivery(spark, state_dir, load, day)}
+            record = {"load": load, "delivery_day": day, "biz_dates": merge_delivery(spark, state_dir, load, day, folders)}
             write_text_file(spark, f"{state_dir}/manifest/load={load}-day={day}.json", json.dumps(record))
             processed.append(day)
         if land_new_files(spark, lines, state_dir) is None:

@@ -66,3 +66,16 @@ def test_new_and_late_files_are_folded_in(spark, scratch):
     assert run(later) == []
     with pytest.raises(ValueError, match="undated"):
         run([(None, 1, "2024-01-02", "4", "1.00")])
+
+
+def test_landed_folders_hold_one_file_however_many_parts_the_lines_come_in(spark, scratch):
+    none = spark.createDataFrame([], LINE_SCHEMA)
+    state = os.path.join(scratch, "state")
+    rows = [("2024-01-03", n, f"2024-01-0{1 + n % 2}", str(n), "1.00") for n in range(32)]
+    lines = {"BOH": _ledger(spark, rows).repartition(8), "ALI": none, "WX": none}
+    assert inc.land_new_files(spark, lines, state) == 1
+    folders = inc.landed_folders(spark, state)
+    assert len(folders) == 2
+    for folder in folders:
+        files = [f for f in os.listdir(folder.removeprefix("file:")) if f.endswith(".parquet")]
+        assert len(files) == 1
