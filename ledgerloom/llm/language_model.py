@@ -91,11 +91,13 @@ class WordVectors:
 
     def step(self, side: int, units: np.ndarray, gradient: np.ndarray, rate: float) -> None:
         """An AdaGrad step of the named units alone, with one step size for each vector."""
-        order = np.argsort(units, kind="stable")
-        found, first = np.unique(units[order], return_index=True)
-        total = np.add.reduceat(gradient[order], first, axis=0)
-        self.squares[side, found] += np.einsum("ij,ij->i", total, total)
-        (self.context, self.target)[side][found] -= rate * total / np.sqrt(self.squares[side, found])[:, None]
+        found, place = np.unique(units, return_inverse=True)
+        total = _sums_by_place(place, gradient, len(found))
+        squares = self.squares[side].take(found) + np.einsum("ij,ij->i", total, total)
+        self.squares[side][found] = squares
+        total *= (rate / np.sqrt(squares))[:, None]
+        table = (self.context, self.target)[side]
+        table[found] = table.take(found, axis=0) - total
 
 
 class LogBilinear:
@@ -121,42 +123,44 @@ class LogBilinear:
             at += size
 
     def class_stream(self, stream: np.ndarray) -> np.ndarray:
-        return stream if self.words is None else self.words.classes[stream]
+        return stream if self.words is None else self.words.classes.take(stream)
 
     def vectors(self, stream: np.ndarray) -> np.ndarray:
-        own = self.context[self.class_stream(stream)]
-        return own if self.words is None else own + self.words.context[stream]
+        own = self.context.take(self.class_stream(stream), axis=0)
+        if self.words is not None:
+            own += self.words.context.take(stream, axis=0)
+        return own
 
     def expected(self, own: np.ndarray) -> np.ndarray:
         """The predicted target vector for each place after the first ``CONTEXT``, from the context vectors of all."""
         n = len(own) - CONTEXT
-        return sum(own[CONTEXT - i - 1 : CONTEXT - i - 1 + n] * self.distance[i] for i in range(CONTEXT))
+        total = own[CONTEXT - 1 : CONTEXT - 1 + n] * self.distance[0]
+        for i in range(1, CONTEXT):
+            total += own[CONTEXT - i - 1 : CONTEXT - i - 1 + n] * self.distance[i]
+        return total
 
-    def log_probabilities(self, stream: np.ndarray, block: int = 1_024, blocks: int = 256) -> np.ndarray:
+    def log_probabilities(self, stream: np.ndarray, part_size: int = 262_144) -> np.ndarray:
         """Natural log of each unit's normalised probability after its context, or each class's without ``words``."""
         out = np.empty(len(stream) - CONTEXT)
-        targets = np.ascontiguousarray(self.target.T)
-        for begin in range(0, len(out), block * blocks):
-            part = stream[begin : begin + block * blocks + CONTEXT]
-            x, classes = self.expected(self.vectors(part)), self.class_stream(part[CONTEXT:])
-            logs = out[begin : begin + len(x)]
-            for start in range(0, len(x), block):
-                at = slice(start, start + block)
-                logs[at] = _log_shares(x[at] @ targets, self.bias, classes[at])
+        for begin in range(0, len(out), part_size):
+            part = stream[begin : begin + part_size + CONTEXT]
+            expected, classes = self.expected(self.vectors(part)), self.class_stream(part[CONTEXT:])
+            # A last column of ones takes the biases into the matrix product.
+            x = np.ones((len(expected), DIMENSIONS + 1), np.float32)
+            x[:, :-1] = expected
+            out[begin : begin + len(x)] = _log_shares(x, self.target, self.bias, classes)
             if self.words is not None:
-                self._add_within_classes(logs, x, part[CONTEXT:], classes, block)
+                self._add_within_classes(out[begin : begin + len(x)], x, part[CONTEXT:], classes)
         return out
 
-    def _add_within_classes(self, logs: np.ndarray, x: np.ndarray, units: np.ndarray, classes: np.ndarray, block: int) -> None:
+    def _add_within_classes(self, logs: np.ndarray, x: np.ndarray, units: np.ndarray, classes: np.ndarray) -> None:
         order = np.argsort(classes, kind="stable")
         found, first = np.unique(classes[order], return_index=True)
         for k, start, end in zip(found, first, np.append(first[1:], len(order))):
             members = self.words.members[k]
             if len(members) > 1:
-                targets, bias = np.ascontiguousarray(self.words.target[members].T), self.words.bias[members]
-                for at in range(start, end, block):
-                    own = order[at : min(end, at + block)]
-                    logs[own] += _log_shares(x[own] @ targets, bias, np.searchsorted(members, units[own]))
+                own = order[start:end]
+                logs[own] += _log_shares(x.take(own, axis=0), self.words.target.take(members, axis=0), self.words.bias[members], np.searchsorted(members, units[own]))
 
     def train(self, stream: np.ndarray, real: np.ndarray, noise: np.ndarray, rng: np.random.Generator, state: np.ndarray,
               batch: int = 2_048, samples: int = 64, rate: float = 0.1) -> None:
@@ -174,18 +178,26 @@ class LogBilinear:
             target, drawn = part[CONTEXT:], rng.choice(self.classes, samples, p=noise)
             own = self.vectors(units)
             x = self.expected(own)
-            data = np.einsum("ij,ij->i", x, self.target[target]) + self.bias[target] - shift[target]
-            false = x @ self.target[drawn].T + self.bias[drawn] - shift[drawn]
-            g_data = (_sigmoid(data) - 1) * weight
-            g_false = _sigmoid(false) * weight[:, None]
-            g_x = g_data[:, None] * self.target[target] + g_false @ self.target[drawn]
+            t_target, t_drawn, offset = self.target.take(target, axis=0), self.target[drawn], self.bias - shift
+            g_data = (_sigmoid(np.einsum("ij,ij->i", x, t_target) + offset[target]) - 1) * weight
+            g_false = x @ t_drawn.T
+            g_false += offset[drawn]
+            g_false = _sigmoid(g_false)
+            g_false *= weight[:, None]
+            g_x = g_false @ t_drawn
+            t_target *= g_data[:, None]
+            g_x += t_target
 
             shared = np.flatnonzero((target > FREQUENT) & (weight > 0))
-            word, near, others = units[CONTEXT:][shared], x[shared], words.draw(samples, rng)
-            t_word, t_others = words.target[word], words.target[others]
+            word, near, others = units[CONTEXT:][shared], x.take(shared, axis=0), words.draw(samples, rng)
+            t_word, t_others = words.target.take(word, axis=0), words.target[others]
             g_word = _sigmoid(np.einsum("ij,ij->i", near, t_word) - np.log(samples, dtype=np.float32)) - 1
-            g_others = _sigmoid(near @ t_others.T - np.log(samples, dtype=np.float32))
-            g_x[shared] += g_word[:, None] * t_word + g_others @ t_others
+            g_others = near @ t_others.T
+            g_others -= np.log(samples, dtype=np.float32)
+            g_others = _sigmoid(g_others)
+            t_word *= g_word[:, None]
+            t_word += g_others @ t_others
+            g_x[shared] += t_word
 
             gradient = LogBilinear(np.zeros_like(self.flat), classes=self.classes)
             g_own = np.zeros_like(own)
@@ -193,8 +205,8 @@ class LogBilinear:
                 at = slice(CONTEXT - i - 1, CONTEXT - i - 1 + len(x))
                 g_own[at] += g_x * self.distance[i]
                 gradient.distance[i] = np.einsum("ij,ij->j", g_x, own[at])
-            _add_by_class(gradient.context, part, g_own)
-            _add_by_class(gradient.target, target, g_data[:, None] * x)
+            gradient.context += _sums_by_place(part, g_own, self.classes)
+            gradient.target += _sums_by_place(target, g_data[:, None] * x, self.classes)
             np.add.at(gradient.target, drawn, g_false.T @ x)
             gradient.bias += np.bincount(target, g_data, self.classes) + np.bincount(drawn, g_false.sum(axis=0), self.classes)
             gradient.flat /= max(1.0, weight.sum())
@@ -205,26 +217,44 @@ class LogBilinear:
         state[:] = squares.flat
 
 
-def _log_shares(logits: np.ndarray, bias: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The log of the chosen one's share in each row's exponentials; ``logits`` is overwritten."""
-    logits += bias
-    if np.abs(logits).max() > 80:  # beyond it, exponentials of single precision overflow or vanish
+def _log_shares(x: np.ndarray, targets: np.ndarray, bias: np.ndarray, chosen: np.ndarray, block_size: int = 131_072) -> np.ndarray:
+    """The log of the chosen target's share in the exponentials of all ``targets``, for each row of ``x``.
+
+    The last column of ``x`` is one. Blocks are small enough to stay in a core's cache.
+    """
+    weights = np.ascontiguousarray(np.column_stack((targets, bias)).T)
+    ones, rows = np.ones(len(targets), np.float32), max(1, block_size // len(targets))
+    own, total = np.empty(len(x), np.float32), np.empty(len(x), np.float32)
+    room, row = np.empty((min(rows, len(x)), len(targets)), np.float32), np.arange(rows)
+    with np.errstate(over="ignore"):
+        for start in range(0, len(x), rows):
+            at = slice(start, min(start + rows, len(x)))
+            logits = np.matmul(x[at], weights, out=room[: at.stop - start])
+            own[at] = logits[row[: len(logits)], chosen[at]]
+            np.matmul(np.exp(logits, out=logits), ones, out=total[at])
+    logs = own - np.log(np.maximum(total, 1e-30))
+    # Exponentials of single precision overflow or vanish far from zero; such rows are taken relative to their largest.
+    far = np.flatnonzero(~((total > 1e-25) & (total < 1e35)))
+    for start in range(0, len(far), rows):
+        at = far[start : start + rows]
+        logits = x[at] @ weights
         logits -= logits.max(axis=1, keepdims=True)
-    own = logits[np.arange(len(logits)), chosen]
-    return own - np.log(np.exp(logits, out=logits) @ np.ones(logits.shape[1], dtype=np.float32))
+        logs[at] = logits[row[: len(at)], chosen[at]] - np.log(np.exp(logits) @ ones)
+    return logs
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    out = np.clip(x, -30, 30)
-    np.exp(np.negative(out, out=out), out=out)
+    out = np.negative(x)
+    np.exp(np.minimum(out, 30, out=out), out=out)
     out += 1
     return np.reciprocal(out, out=out)
 
 
-def _add_by_class(total: np.ndarray, classes: np.ndarray, rows: np.ndarray) -> None:
-    order = np.argsort(classes, kind="stable")
-    found, first = np.unique(classes[order], return_index=True)
-    total[found] += np.add.reduceat(rows[order], first, axis=0)
+def _sums_by_place(places: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """The sum of the ``rows`` of each of ``n`` places."""
+    width = rows.shape[1]
+    cells = (places[:, None] * width + np.arange(width)).ravel()
+    return np.bincount(cells, rows.ravel(), n * width).reshape(n, width).astype(np.float32)
 
 
 def _streams(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.DictionaryArray]]:
